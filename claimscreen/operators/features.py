@@ -51,11 +51,15 @@ def ratio_features(claims: DataFrame, eps: float = _CFG.ratio_eps) -> DataFrame:
     })
 
 
-def claim_features(labelled: DataFrame, cfg: ScreeningConfig = _CFG) -> DataFrame:
-    """One row per labelled claim with the label and the model's numeric features."""
+def claim_features(labelled: DataFrame, cfg: ScreeningConfig = _CFG, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per labelled claim with the label and the model's numeric features.
+
+    ``carry`` names further columns of ``labelled`` to keep, such as the
+    categorical model inputs.
+    """
     narrow = labelled.select(
         "claim_id", "is_fraud", "patient_id", "provider_id", "date_of_service", "procedure_code",
-        "billed_amount", "allowed_amount", "paid_amount", "reason_code", "outcome",
+        "billed_amount", "allowed_amount", "paid_amount", "reason_code", "outcome", *carry,
     )
     out = interaction_features(narrow)
     out = ratio_features(out, cfg.ratio_eps)
@@ -63,4 +67,4 @@ def claim_features(labelled: DataFrame, cfg: ScreeningConfig = _CFG) -> DataFram
     out = H.days_since_last_claim(out)
     out = H.provider_claims(out, cfg.provider_history_days)
     out = H.provider_procedure_deviation(out)
-    return out.select(*FEATURE_COLUMNS)
+    return out.select(*FEATURE_COLUMNS, *carry)

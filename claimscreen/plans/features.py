@@ -11,6 +11,7 @@ from claimscreen.plans.labelling import (
 )
 from claimscreen.operators import current as C
 from claimscreen.operators import labels as L
+from claimscreen.operators.encoding import CATEGORICAL_FEATURES
 from claimscreen.plans.sql_common import LABELS_CTE
 
 
@@ -44,7 +45,7 @@ def claim_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table (one row per claim) and return it."""
-    return feature_stage(spark, tables_dir)
+    return feature_stage(spark, tables_dir).select(*FE.FEATURE_COLUMNS)
 
 
 def feature_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def feature_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
         return L.label_claims(C.dated_claims(current))
 
     def build() -> DataFrame:
-        return FE.claim_features(ws.stage("labelled_claims", build_labels))
+        return FE.claim_features(ws.stage("labelled_claims", build_labels), carry=CATEGORICAL_FEATURES)
 
     return ws.stage("claim_features", build)
 

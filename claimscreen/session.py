@@ -8,6 +8,8 @@ and checkpoints below it, never to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on; applied only where the session leaves them unset.
@@ -54,13 +56,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for stage tables; it must be set on the session."""
+    """Shared folder for stage tables and checkpoints.
+
+    It is read from the session.  Only a local-mode session, whose one machine
+    is the whole cluster, gets a fresh temporary folder when none is set; on a
+    real cluster an unset folder is an error.
+    """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their "
-            "stage tables and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for their "
+                "stage tables and checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="claimscreen-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

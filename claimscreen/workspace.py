@@ -34,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -93,3 +98,17 @@ class Workspace:
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+def model_stage(ws: Workspace, stage: str, build, loader):
+    """Load the committed model of ``stage`` or build, save and return it.
+
+    A saved MLlib model is committed once its metadata folder has Spark's
+    ``_SUCCESS`` marker.
+    """
+    for attempt in list_dirs(ws.spark, f"{ws.root}/{stage}"):
+        if path_exists(ws.spark, f"{attempt}/metadata/_SUCCESS"):
+            return loader(attempt)
+    model = build()
+    model.write().save(f"{ws.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}")
+    return model

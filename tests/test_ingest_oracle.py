@@ -93,3 +93,9 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     twice = {r.claim_id: (r.billed_amount, r.source) for r in upsert_claims(current, feed.unionByName(feed)).collect()}
     assert twice == once
     assert set(CLAIM_FIELDS) <= set(upsert_claims(current, feed).columns)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_upsert_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(J.claim_upsert(spark, tables), duck(tables, J.CLAIM_UPSERT_SQL))
