@@ -84,7 +84,10 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ("model_version
     f0 = _ratio(2 * p0 * r0, p0 + r0)
     f1 = _ratio(2 * p1 * r1, p1 + r1)
     s0, s1 = (tn + fp).cast("double"), (fn + tp).cast("double")
-    wavg = lambda a, b: _ratio(a * s0 + b * s1, total)
+
+    def wavg(a, b):
+        return _ratio(a * s0 + b * s1, total)
+
     null = F.lit(None).cast("double")
     rows = [
         (names[0], p0, r0, f0, tn + fp),

@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscreen.operators import features as FE
 from claimscreen.operators import history as H
-from claimscreen.plans.labelling import (
-    current_claims_table, dated_claims_table, labelled_claims_table, screening_workspace,
-)
-from claimscreen.operators import current as C
-from claimscreen.operators import labels as L
+from claimscreen.plans.labelling import dated_claims_table, labelled_claims_table, screening_workspace
 from claimscreen.operators.encoding import CATEGORICAL_FEATURES
 from claimscreen.plans.sql_common import LABELS_CTE
 
@@ -51,15 +47,8 @@ def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The committed feature table of the screening workspace, built when missing."""
     ws = screening_workspace(spark, tables_dir)
-
-    def build_labels() -> DataFrame:
-        current = ws.stage("current_claims", lambda: current_claims_table(spark, tables_dir))
-        return L.label_claims(C.dated_claims(current))
-
-    def build() -> DataFrame:
-        return FE.claim_features(ws.stage("labelled_claims", build_labels), carry=CATEGORICAL_FEATURES)
-
-    return ws.stage("claim_features", build)
+    return ws.stage("claim_features", lambda: FE.claim_features(
+        labelled_claims_table(spark, tables_dir), carry=CATEGORICAL_FEATURES))
 
 
 FEATURES_CTE = LABELS_CTE + """,

@@ -18,38 +18,39 @@ def screening_workspace(spark: SparkSession, tables_dir: str) -> Workspace:
 
 
 def current_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lazy current claims (one row per claim) of ``tables_dir``."""
-    return C.current_claims(read_claims(spark, tables_dir))
+    """The committed current claims table (one row per claim) of ``tables_dir``.
+
+    It is computed once - one aggregation keyed by claim_id over the raw
+    feed - and written; every later job reads it back, so Parquet column
+    pruning and filter pushdown apply instead of repeating the aggregation
+    in each branch of a plan.
+    """
+    ws = screening_workspace(spark, tables_dir)
+    return ws.stage("current_claims", lambda: C.current_claims(read_claims(spark, tables_dir)))
 
 
 def dated_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lazy current claims with a readable service date."""
+    """Current claims with a readable service date."""
     return C.dated_claims(current_claims_table(spark, tables_dir))
 
 
 def current_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current claims table (one row per claim_id) and return it."""
-    ws = screening_workspace(spark, tables_dir)
-    return ws.stage("current_claims", lambda: current_claims_table(spark, tables_dir))
+    return current_claims_table(spark, tables_dir)
 
 
 CURRENT_CLAIMS_SQL = "WITH " + CURRENT_CLAIMS_CTE + " SELECT * FROM cur"
 
 
 def labelled_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lazy rule labels over the dated current claims."""
-    return L.label_claims(dated_claims_table(spark, tables_dir))
+    """The committed labelled claims table: dated current claims with rules 1-4 and is_fraud."""
+    ws = screening_workspace(spark, tables_dir)
+    return ws.stage("labelled_claims", lambda: L.label_claims(dated_claims_table(spark, tables_dir)))
 
 
 def fraud_rule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled claims table (rules 1-4, is_fraud; one row per claim) and return it."""
-    ws = screening_workspace(spark, tables_dir)
-
-    def build() -> DataFrame:
-        current = ws.stage("current_claims", lambda: current_claims_table(spark, tables_dir))
-        return L.label_claims(C.dated_claims(current))
-
-    return ws.stage("labelled_claims", build).select(*L.LABEL_COLUMNS)
+    return labelled_claims_table(spark, tables_dir).select(*L.LABEL_COLUMNS)
 
 
 FRAUD_RULE_LABELS_SQL = "WITH " + LABELS_CTE + """

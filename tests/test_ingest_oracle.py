@@ -82,7 +82,10 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
         ("follow_up_required", "string"), ("ar_status", "string"), ("service_type", "string"),
         ("plan_type", "string"), ("received_at", "timestamp")])
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    row = lambda cid, billed, t: (cid, 1, 2, dt.date(2024, 1, 1), 3, billed, 1.0, 1.0, None, "s", "o", "n", "a", "x", "p", t)
+
+    def row(cid, billed, t):
+        return (cid, 1, 2, dt.date(2024, 1, 1), 3, billed, 1.0, 1.0, None, "s", "o", "n", "a", "x", "p", t)
+
     current = spark.createDataFrame([row("A", 1.0, t1), row("B", 2.0, t2)], schema)
     feed = spark.createDataFrame(
         [(*row("A", 10.0, t2), "f1", 5), (*row("B", 20.0, t2), "f1", 6), (*row("B", 30.0, t2), "f2", 1),
