@@ -17,6 +17,7 @@ pairs.  A claim whose submissions carry several service days for the key
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
 
 import numpy as np
@@ -42,39 +43,42 @@ def arrival_rows(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _answer(pdf: pd.DataFrame, days: int) -> pd.DataFrame:
-    ev = pdf[pdf["_role"] == 0]
-    qs = pdf[pdf["_role"] == 1]
-    if qs.empty:
-        return pd.DataFrame({"claim_id": [], "received_at": [], "prior_claims": []})
-    block = int(qs["_blk"].iloc[0])
-    base = (block - 1) * days
-    single = ev[~ev["_multi"]].sort_values("_t")
-    multi = ev[ev["_multi"]]
-    s_t = single["_t"].to_numpy()
-    s_day = (single["_day"].to_numpy() - base).astype(int)
-    m_claim = multi["claim_id"].to_numpy(dtype=object)
-    m_day = multi["_day"].to_numpy()
-    m_t = multi["_t"].to_numpy()
-    hist = np.zeros(2 * days + 1, dtype=np.int64)
-    order = np.argsort(qs["_t"].to_numpy(), kind="stable")
-    q_claim = qs["claim_id"].to_numpy(dtype=object)[order]
-    q_t = qs["_t"].to_numpy()[order]
-    q_day = qs["_day"].to_numpy()[order]
-    q_recv = qs["received_at"].to_numpy()[order]
-    counts = np.zeros(len(order), dtype=np.int64)
-    added = 0
-    for i in range(len(order)):
-        while added < len(s_t) and s_t[added] <= q_t[i]:
-            hist[s_day[added]] += 1
-            added += 1
-        lo, hi = q_day[i] - days - base, q_day[i] - base
-        n = int(hist[max(lo, 0):max(hi, 0)].sum())
-        if len(m_claim):
-            hit = (m_t <= q_t[i]) & (m_day >= q_day[i] - days) & (m_day <= q_day[i] - 1) & (m_claim != q_claim[i])
-            n += len(set(m_claim[hit].tolist()))
-        counts[i] = n
-    return pd.DataFrame({"claim_id": q_claim, "received_at": q_recv, "prior_claims": counts})
+def _answer(pdf: pd.DataFrame, days: int, keys: Sequence[str]) -> pd.DataFrame:
+    """Answer the submissions of one task, which holds many (key, block) groups.
+
+    Rows are swept in arrival order (events before submissions at the same
+    instant, so "at or before" holds); each group keeps the sorted service
+    days of the single-day claims seen so far, and a submission's count is
+    two binary searches in its group's list.
+    """
+    pdf = pdf.sort_values(["_t", "_role"], kind="stable")
+    group = pd.MultiIndex.from_frame(pdf[[*keys, "_blk"]]).factorize()[0]
+    role = pdf["_role"].to_numpy()
+    multi = pdf["_multi"].to_numpy()
+    day = pdf["_day"].to_numpy()
+    t = pdf["_t"].to_numpy()
+    claim = pdf["claim_id"].to_numpy(dtype=object)
+    singles: dict[int, list] = {}
+    multis: dict[int, list] = {}
+    out_i, out_n = [], []
+    for i in range(len(pdf)):
+        g = group[i]
+        if role[i] == 0:
+            if multi[i]:
+                multis.setdefault(g, []).append((claim[i], day[i]))
+            else:
+                bisect.insort(singles.setdefault(g, []), day[i])
+            continue
+        lo, hi = day[i] - days, day[i]
+        lst = singles.get(g)
+        n = bisect.bisect_left(lst, hi) - bisect.bisect_left(lst, lo) if lst else 0
+        if g in multis:
+            n += len({c for c, d in multis[g] if lo <= d < hi and c != claim[i]})
+        out_i.append(i)
+        out_n.append(n)
+    picked = pdf.iloc[out_i]
+    return pd.DataFrame({"claim_id": picked["claim_id"].to_numpy(), "received_at": picked["received_at"].to_numpy(),
+                         "prior_claims": np.asarray(out_n, dtype=np.int64)})
 
 
 ANSWER_SCHEMA = T.StructType([
@@ -85,7 +89,7 @@ ANSWER_SCHEMA = T.StructType([
 
 
 def prior_claims_as_received(rows: DataFrame, keys: Sequence[str], days: int,
-                             queries: DataFrame | None = None) -> DataFrame:
+                             queries: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """``prior_claims`` for each submission of ``queries`` (default: all ``rows``).
 
     ``rows`` are the submissions known so far, from ``arrival_rows``.
@@ -104,6 +108,10 @@ def prior_claims_as_received(rows: DataFrame, keys: Sequence[str], days: int,
     qs = queries.select(
         *keys, own.alias("_blk"), "claim_id", "_day", t.alias("_t"), F.lit(False).alias("_multi"),
         "received_at", F.lit(1).alias("_role"))
-    # Only blocks that hold a submission to answer are worth a task.
+    # Only blocks that hold a submission to answer are worth sending.
     ev = ev.join(qs.select(*keys, "_blk").distinct(), [*keys, "_blk"], "left_semi")
-    return ev.unionByName(qs).groupBy(*keys, "_blk").applyInPandas(lambda pdf: _answer(pdf, days), ANSWER_SCHEMA)
+    # Many (key, block) groups share one task, so the Python work is per row, not per group.
+    tasks = tasks or max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    both = ev.unionByName(qs).withColumn(
+        "_task", F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col("_blk")), F.lit(tasks)))
+    return both.groupBy("_task").applyInPandas(lambda pdf: _answer(pdf, days, list(keys)), ANSWER_SCHEMA)
