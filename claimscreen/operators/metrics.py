@@ -26,6 +26,11 @@ def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def join_by(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns; with no groups, ``right`` is a single row to pair with every row."""
+    return left.join(right, list(by), how) if by else left.crossJoin(right)
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Per (model_version, claim_id), the score with the latest scored_at, ties to the larger score_id."""
     return (
@@ -121,7 +126,7 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ("model_version",),
                          unit_interval_bucket(F.col("threshold"), buckets), descending=True)
     totals = collapsed.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     return (
-        cum.join(totals, list(by), "inner")
+        join_by(cum, totals, by)
         .select(*by, "threshold", "pos", "neg",
                 F.col("pos_cum").cast("bigint").alias("tp"), F.col("neg_cum").cast("bigint").alias("fp"),
                 "positives", "negatives")
@@ -189,7 +194,7 @@ def best_f1_threshold(scored: DataFrame, by: Sequence[str] = ("model_version",))
 def evaluate_at_threshold(scored: DataFrame, thresholds: DataFrame,
                           by: Sequence[str] = ("model_version",)) -> DataFrame:
     """Confusion counts and fraud-class metrics at each group's threshold (inclusive)."""
-    joined = scored.join(thresholds.select(*by, "threshold"), list(by), "inner")
+    joined = join_by(scored, thresholds.select(*by, "threshold"), by)
     c = confusion_counts(joined, list(by) + ["threshold"],
                          (F.col("probability") >= F.col("threshold")).cast("int"))
     tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
@@ -212,4 +217,7 @@ def recall_at_precision(scored: DataFrame, target: float = 0.8,
                       F.struct("recall", "precision", "threshold")).alias("_b"))
         .select(*by, "_b.*")
     )
+    if not by:
+        # A global aggregate has exactly one row, null when no threshold qualifies.
+        return best.select("threshold", "precision", "recall")
     return groups.join(best, list(by), "left").select(*by, "threshold", "precision", "recall")

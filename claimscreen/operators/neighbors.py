@@ -10,11 +10,10 @@ in NumPy, a chunk of queries at a time, with exact differences so that equal
 points are at distance exactly 0.
 
 Approximate search, for classes too large for the quadratic exact search,
-sorts the points along several random directions and compares each point
-only with its neighbours in that order (a window of ``width`` positions on
-each side), inside fixed-size blocks of consecutive positions.  Candidates
-from all directions are merged by their true distance.  Work is linear in the
-number of points.
+is an inverted-file search: k-means cells of about ``cell_rows`` points,
+each point searched exactly in its few nearest cells, then one
+neighbour-of-neighbour round.  Work grows with ``m * cell_rows * probes``
+instead of ``m * m``.
 
 Ties in distance go to the smaller claim id.
 """
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscreen.functions.hashing import seeded_hash
-from claimscreen.operators.ranking import positions
 
 NEIGHBOR_SCHEMA = T.StructType([
     T.StructField("claim_id", T.StringType()),
@@ -44,6 +42,11 @@ def complete_points(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.forall("features", lambda x: x.isNotNull()))
 
 
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({"claim_id": pd.Series([], dtype=object), "neighbor_id": pd.Series([], dtype=object),
+                         "distance": pd.Series([], dtype=float)})
+
+
 def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 256) -> pd.DataFrame:
     """Per query, the ``k`` nearest references other than itself, ties to the smaller id."""
     out_q, out_n, out_d = [], [], []
@@ -68,6 +71,8 @@ def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 256) -> pd.DataFrame:
             out_q.extend([qid[i]] * len(best))
             out_n.extend(r_ids[best].tolist())
             out_d.extend(dist[i][best].tolist())
+    if not out_q:
+        return _empty()
     return pd.DataFrame({"claim_id": out_q, "neighbor_id": out_n, "distance": out_d})
 
 
@@ -98,7 +103,7 @@ def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 2048) -> Da
 
     def task(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
-            return pd.DataFrame({"claim_id": [], "neighbor_id": [], "distance": []})
+            return _empty()
         qx = np.vstack(q["q_x"].to_numpy()).astype(float)
         rx = np.vstack(r["r_x"].to_numpy()).astype(float)
         return _top_k(q["q_id"].to_numpy(dtype=object), qx, r["r_id"].to_numpy(dtype=object), rx, k)
@@ -107,57 +112,96 @@ def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 2048) -> Da
     return _finish(partial, k)
 
 
-def _dot(features: str, direction: list[float]):
-    weights = F.array(*[F.lit(float(w)) for w in direction])
-    return F.aggregate(F.zip_with(F.col(features), weights, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+def approx_neighbors(points: DataFrame, k: int = 5, cell_rows: int = 1024, probes: int = 3, seed: int = 42,
+                     refine_rounds: int = 1, kmeans_iterations: int = 10) -> DataFrame:
+    """Approximate ``k`` nearest other points by an inverted-file search.
+
+    MLlib k-means splits the points into about ``m / cell_rows`` cells; each
+    point is stored in its nearest cell and searched in its ``probes``
+    nearest cells, exactly, with NumPy.  A cell larger than ``cell_rows`` is
+    split into reference blocks, so no task holds a crowded cell whole.
+    ``refine_rounds`` neighbour-of-neighbour rounds then improve the lists.
+    Reported distances are exact.  Only the cell centres (one vector per
+    ``cell_rows`` points) come to the driver.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    pts = points.select("claim_id", "features")
+    m = pts.count()
+    if m < k + 1:
+        raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
+    cells = max(1, math.ceil(m / cell_rows))
+    probes = min(probes, cells)
+    if cells > 1:
+        km = KMeans(k=cells, seed=seed, maxIter=kmeans_iterations, featuresCol="_v").fit(
+            pts.select(array_to_vector("features").alias("_v")))
+        centers = np.array([c.tolist() for c in km.clusterCenters()])
+    else:
+        # One cell: every point is searched against all others, which is exact.
+        centers = np.zeros((1, len(pts.first()["features"])))
+    schema = T.StructType([T.StructField("claim_id", T.StringType()),
+                           T.StructField("features", T.ArrayType(T.DoubleType())),
+                           T.StructField("_near", T.ArrayType(T.IntegerType()))])
+
+    def assign(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["features"].to_numpy()).astype(float)
+            d2 = (x * x).sum(1)[:, None] - 2 * x @ centers.T + (centers * centers).sum(1)[None, :]
+            near = np.argsort(d2, axis=1, kind="stable")[:, :probes]
+            yield pd.DataFrame({"claim_id": pdf["claim_id"].tolist(),
+                                "features": [np.asarray(v, dtype=float).tolist() for v in pdf["features"]],
+                                "_near": [[int(c) for c in row] for row in near]})
+
+    placed = pts.mapInPandas(assign, schema)
+    home = placed.select("claim_id", "features", F.col("_near")[0].alias("_cell"))
+    sizes = home.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_rows))).cast("int").alias("_subs"))
+    refs = home.join(sizes, "_cell").select(
+        "_cell", F.pmod(seeded_hash(seed, "cell-block", F.col("claim_id")), F.col("_subs")).cast("int").alias("_sub"),
+        F.col("claim_id").alias("r_id"), F.col("features").alias("r_x"))
+    queries = (
+        placed.select(F.explode("_near").alias("_cell"), F.col("claim_id").alias("q_id"), F.col("features").alias("q_x"))
+        .join(sizes, "_cell")
+        .select("_cell", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_sub"), "q_id", "q_x")
+    )
+
+    def task(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or r.empty:
+            return _empty()
+        qx = np.vstack(q["q_x"].to_numpy()).astype(float)
+        rx = np.vstack(r["r_x"].to_numpy()).astype(float)
+        return _top_k(q["q_id"].to_numpy(dtype=object), qx, r["r_id"].to_numpy(dtype=object), rx, k)
+
+    partial = queries.groupBy("_cell", "_sub").cogroup(refs.groupBy("_cell", "_sub")).applyInPandas(
+        task, NEIGHBOR_SCHEMA)
+    found = _finish(partial, k)
+    for _ in range(refine_rounds):
+        found = refine(pts, found, k)
+    return found
+
+
+def _distance(a: str, b: str):
+    sq = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def approx_neighbors(points: DataFrame, k: int = 5, directions: int = 8, width: int = 24,
-                     block_rows: int = 4096, seed: int = 42, quantile_buckets: int = 256) -> DataFrame:
-    """Approximate ``k`` nearest other points by sorted random projections.
+def refine(points: DataFrame, current: DataFrame, k: int) -> DataFrame:
+    """One neighbour-of-neighbour round: a point's neighbours' neighbours become candidates.
 
-    Each point is compared with the ``width`` points before and after it
-    along each of ``directions`` random unit vectors; reported distances are
-    exact.  Blocks of ``block_rows`` consecutive positions overlap by
-    ``width`` rows, so no point loses its window at a block edge.
+    The candidate list is at most k + k * k pairs per point; distances are
+    recomputed exactly and the best k kept.
     """
-    dims = len(points.select("features").first()["features"])
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(directions, dims))
-    dirs /= np.linalg.norm(dirs, axis=1, keepdims=True)
-    projected = None
-    for i, d in enumerate(dirs):
-        p = points.select("claim_id", "features", F.lit(i).alias("_dir"), _dot("features", d.tolist()).alias("_key"))
-        projected = p if projected is None else projected.unionByName(p)
-    # Monotone buckets of the projection from approximate quantiles, then exact positions.
-    qs = [j / quantile_buckets for j in range(1, quantile_buckets)]
-    bounds = projected.groupBy("_dir").agg(F.percentile_approx("_key", qs, 1000).alias("_bounds"))
-    with_bucket = projected.join(bounds, "_dir").withColumn(
-        "_qb", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds")
-    ranked = positions(with_bucket, ["_dir"], ["_key", "claim_id"], F.col("_qb"), "_pos")
-    # Each row belongs to its block and, near a block edge, also to the neighbouring block.
-    blk = F.floor((F.col("_pos") - 1) / block_rows)
-    off = (F.col("_pos") - 1) % block_rows
-    member = F.array_distinct(F.array(
-        blk, F.when(off < width, blk - 1).otherwise(blk), F.when(off >= block_rows - width, blk + 1).otherwise(blk)))
-    tasks = ranked.select("_dir", F.explode(member).alias("_blk"), "_pos", "claim_id", "features")
-
-    def task(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        ids = pdf["claim_id"].to_numpy(dtype=object)
-        x = np.vstack(pdf["features"].to_numpy()).astype(float)
-        n = len(ids)
-        q, nb, dist = [], [], []
-        for i in range(n):
-            lo, hi = max(0, i - width), min(n, i + width + 1)
-            j = np.array([t for t in range(lo, hi) if t != i], dtype=int)
-            if j.size == 0:
-                continue
-            d = np.sqrt(((x[j] - x[i]) ** 2).sum(axis=1))
-            q.extend([ids[i]] * j.size)
-            nb.extend(ids[j].tolist())
-            dist.extend(d.tolist())
-        return pd.DataFrame({"claim_id": q, "neighbor_id": nb, "distance": dist})
-
-    candidates = tasks.groupBy("_dir", "_blk").applyInPandas(task, NEIGHBOR_SCHEMA)
-    return _finish(candidates, k)
+    pairs = current.select("claim_id", "neighbor_id")
+    hop = pairs.alias("a").join(pairs.alias("b"), F.col("a.neighbor_id") == F.col("b.claim_id")).select(
+        F.col("a.claim_id").alias("claim_id"), F.col("b.neighbor_id").alias("neighbor_id"))
+    cands = pairs.unionByName(hop).where(F.col("claim_id") != F.col("neighbor_id")).distinct()
+    feats = points.select("claim_id", "features")
+    scored = (
+        cands.join(feats.select("claim_id", F.col("features").alias("_a")), "claim_id")
+        .join(feats.select(F.col("claim_id").alias("neighbor_id"), F.col("features").alias("_b")), "neighbor_id")
+        .select("claim_id", "neighbor_id", _distance("_a", "_b").alias("distance"))
+    )
+    return _finish(scored, k)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscreen.operators.metrics import join_by
+
 REVIEW_FIELDS = ["billed_amount", "paid_amount", "reason_code", "outcome"]
 
 
@@ -23,7 +25,7 @@ def attach_predictions(scored: DataFrame, claims: DataFrame, thresholds: DataFra
     """
     fields = claims.select("claim_id", *REVIEW_FIELDS)
     return (
-        scored.join(thresholds.select(*by, F.col("threshold").alias("_t")), list(by), "inner")
+        join_by(scored, thresholds.select(*by, F.col("threshold").alias("_t")), by)
         .join(fields, "claim_id", "inner")
         .select(
             *by, "claim_id", *REVIEW_FIELDS,
