@@ -208,6 +208,16 @@ def late_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, job.output("late"), LATE_SCHEMA).dropDuplicates(["claim_id", "received_at"])
 
 
+LATE_SUBMISSIONS_SQL = """
+SELECT DISTINCT claim_id, provider_id, service_date, received_at FROM (
+  SELECT *, CASE WHEN regexp_full_match(date_of_service, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                   THEN CAST(try_strptime(date_of_service, '%Y-%m-%d') AS DATE)
+                 WHEN regexp_full_match(date_of_service, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   THEN CAST(try_strptime(date_of_service, '%m/%d/%Y') AS DATE) END AS service_date
+  FROM claims WHERE provider_id IS NOT NULL)
+WHERE service_date IS NOT NULL AND received_at >= CAST(service_date AS TIMESTAMPTZ) + INTERVAL 90 DAY"""
+
+
 def provider_daily_claims_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims and billed total per provider and service day from the stream, late rows set aside."""
     return stream_provider_daily(spark, table_path(tables_dir, "claims"))

@@ -60,3 +60,7 @@ def test_batches_and_restart_do_not_change_results(spark, sf001, split_claims):
     assert_same_rows(flags, duck(sf001, ST.CLAIM_STREAM_RULE_FLAGS_SQL))
     hist = ST.stream_prior_claims(spark, path, "provider-history", ["provider_id"], 30, root, max_files_per_trigger=1)
     assert_same_rows(hist, duck(sf001, ST.PROVIDER_CLAIMS_30D_AS_RECEIVED_SQL))
+
+
+def test_late_side_output(spark, odd):
+    assert_same_rows(ST.late_submissions(spark, odd), duck(odd, ST.LATE_SUBMISSIONS_SQL))
