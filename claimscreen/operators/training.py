@@ -27,6 +27,7 @@ running distributed.
 from __future__ import annotations
 
 import itertools
+import math
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
@@ -47,6 +48,19 @@ def grid_settings(grid: dict | None = None) -> list[dict]:
     return [dict(zip(GRID_ORDER, combo)) for combo in itertools.product(*values)]
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(rows: DataFrame, count: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``rows`` spread over one partition per ``rows_per_partition`` rows.
+
+    Each boosting round runs a few small jobs over the training rows; small
+    folds fitted many at a time go faster with few tasks per job, and large
+    ones still spread over the cluster.
+    """
+    return rows.repartition(max(1, math.ceil(count / rows_per_partition)))
+
+
 def to_vectors(rows: DataFrame, weight: float | None = None) -> DataFrame:
     """``features`` array -> MLlib vector (nulls as 0), plus ``weight`` for fraud rows."""
     filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
@@ -96,10 +110,12 @@ def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, DataFrame]], s
     """
     cached = []
     for fit_rows, eval_rows in folds:
-        fit_rows = fit_rows.persist()
+        n = fit_rows.count()
+        fit_rows = sized(fit_rows, n).persist()
         eval_rows = eval_rows.persist()
-        cached.append((fit_rows, eval_rows, fit_rows.count()))
+        fit_rows.count()
         eval_rows.count()
+        cached.append((fit_rows, eval_rows, n))
 
     def run(i_setting):
         i, setting = i_setting
@@ -109,8 +125,10 @@ def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, DataFrame]], s
             scores.append(fold_f1(score(model, eval_rows, keep=())))
         return i, sum(scores) / len(scores)
 
+    # Longest fits first, so the pool does not end waiting on one big fit.
+    order = sorted(enumerate(settings), key=lambda p: -(p[1]["n_estimators"] * 2 ** p[1]["max_depth"]))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(run, list(enumerate(settings))))
+        results = dict(pool.map(run, order))
     for fit_rows, eval_rows, _ in cached:
         fit_rows.unpersist()
         eval_rows.unpersist()

@@ -26,7 +26,6 @@ from claimscreen.operators import neighbors as N
 from claimscreen.operators import review as RV
 from claimscreen.operators import sampling as S
 from claimscreen.operators import training as TR
-from claimscreen.operators.features import FEATURE_COLUMNS
 from claimscreen.operators.smote import SMOTE_COLUMNS, smote
 from claimscreen.plans.features import feature_stage
 from claimscreen.plans.labelling import current_claims_table, screening_workspace
@@ -119,13 +118,18 @@ class ScreeningRun:
         """The best setting refit on all oversampled training rows."""
         def build():
             setting = TR.best_setting(self.tuning())
-            vec = TR.to_vectors(self.resampled(), self.weight_value()).persist()
-            try:
-                return TR.fit(vec, setting, vec.count(), self.cfg.seed)
-            finally:
-                vec.unpersist()
+            return self._refit(self.resampled(), self.weight_value(), setting)
         return model_stage(self.ws, f"model-{self._tag}", build, GBTClassificationModel.load)
 
+    def _refit(self, rows: DataFrame, weight: float, setting: dict) -> GBTClassificationModel:
+        vec = TR.to_vectors(rows, weight)
+        n = vec.count()
+        vec = TR.sized(vec, n).persist()
+        try:
+            return TR.fit(vec, setting, n, self.cfg.seed)
+        finally:
+            vec.unpersist()
+
     def test_scores(self) -> DataFrame:
         model = self.model()
         return self.ws.stage(f"test_scores-{self._tag}", lambda: TR.score(model, TR.to_vectors(self.test_vectors())))
@@ -161,11 +165,7 @@ class ScreeningRun:
     def fold_resampled_model(self) -> GBTClassificationModel:
         def build():
             setting = TR.best_setting(self.fold_resampled_tuning())
-            vec = TR.to_vectors(self.resampled(), self.weight_value()).persist()
-            try:
-                return TR.fit(vec, setting, vec.count(), self.cfg.seed)
-            finally:
-                vec.unpersist()
+            return self._refit(self.resampled(), self.weight_value(), setting)
         return model_stage(self.ws, f"fold_model-{self._tag}", build, GBTClassificationModel.load)
 
     def out_of_fold_scores(self) -> DataFrame:
@@ -175,8 +175,7 @@ class ScreeningRun:
             parts = []
             for f in range(self.cfg.cv_folds):
                 rows, weight = self.fold_training(f)
-                vec = TR.to_vectors(rows, weight).persist()
-                model = TR.fit(vec, setting, vec.count(), self.cfg.seed)
+                model = self._refit(rows, weight, setting)
                 parts.append(TR.score(model, TR.to_vectors(self.fold_holdout(f))))
             out = parts[0]
             for p in parts[1:]:

@@ -13,7 +13,7 @@ from claimscreen.operators import encoding as E
 from claimscreen.operators import neighbors as N
 from claimscreen.operators import sampling as S
 from claimscreen.operators import training as TR
-from claimscreen.operators.smote import smote, synthetic_count
+from claimscreen.operators.smote import synthetic_count
 from claimscreen.plans import modelling as MD
 
 SMALL_GRID = {"n_estimators": [5], "learning_rate": [0.1], "max_depth": [2, 3], "colsample_bytree": [0.9],
