@@ -47,33 +47,75 @@ def _empty() -> pd.DataFrame:
                          "distance": pd.Series([], dtype=float)})
 
 
-def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 256) -> pd.DataFrame:
-    """Per query, the ``k`` nearest references other than itself, ties to the smaller id."""
-    out_q, out_n, out_d = [], [], []
+def _exact_rows(qx, qid, r_ids, r_x, k):
+    """Slow exact path for a few query rows: full distances, ties by id."""
+    out = []
+    for i in range(len(qid)):
+        d = np.sqrt(((r_x - qx[i]) ** 2).sum(axis=1))
+        d[r_ids == qid[i]] = np.inf
+        best = np.argsort(d, kind="stable")[:k]
+        best = best[np.isfinite(d[best])]
+        out.extend((qid[i], r_ids[j], float(d[j])) for j in best)
+    return out
+
+
+def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 1024, extra: int = 8) -> pd.DataFrame:
+    """Per query, the ``k`` nearest references other than itself, ties to the smaller id.
+
+    Squared distances come from one matrix product (||q||^2 + ||r||^2 - 2 q.r)
+    to shortlist ``k + extra`` candidates; their distances are then computed
+    exactly from differences.  The product's rounding error is bounded by a
+    small multiple of the norms, so a row whose shortlist could have cut a
+    tie (its last candidate within that bound of its k-th) is answered by the
+    exact path instead.
+    """
     r_ids = np.asarray(r_ids, dtype=object)
     by_id = np.argsort(r_ids, kind="stable")
     r_ids, r_x = r_ids[by_id], r_x[by_id]
-    kk = min(k, len(r_ids)) - 1
+    n_r = len(r_ids)
+    if n_r == 0:
+        return _empty()
+    r_sq = (r_x * r_x).sum(axis=1)
+    take = min(k + extra, n_r)
+    rows = []
     for start in range(0, len(q_ids), chunk):
         qx = q_x[start:start + chunk]
         qid = np.asarray(q_ids[start:start + chunk], dtype=object)
-        diff = qx[:, None, :] - r_x[None, :, :]
+        q_sq = (qx * qx).sum(axis=1)
+        d2 = q_sq[:, None] + r_sq[None, :] - 2.0 * (qx @ r_x.T)
+        d2[qid[:, None] == r_ids[None, :]] = np.inf
+        tol = 1e-9 * (q_sq[:, None] + r_sq[None, :]) + 1e-12
+        if take < n_r:
+            cand = np.argpartition(d2, take - 1, axis=1)[:, :take]
+        else:
+            cand = np.tile(np.arange(n_r), (len(qid), 1))
+        cand.sort(axis=1)  # id order, so a stable sort on distance breaks ties by id
+        diff = qx[:, None, :] - r_x[cand]
         dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        dist[qid[:, None] == r_ids[None, :]] = np.inf
-        if kk < 0:
-            continue
-        kth = np.partition(dist, kk, axis=1)[:, kk]
-        for i in range(len(qid)):
-            cand = np.flatnonzero(dist[i] <= kth[i])
-            cand = cand[np.isfinite(dist[i][cand])]
-            # References are in id order, so a stable sort on distance breaks ties by id.
-            best = cand[np.argsort(dist[i][cand], kind="stable")[:k]]
-            out_q.extend([qid[i]] * len(best))
-            out_n.extend(r_ids[best].tolist())
-            out_d.extend(dist[i][best].tolist())
-    if not out_q:
+        dist[np.take_along_axis(d2, cand, axis=1) == np.inf] = np.inf
+        order = np.argsort(dist, axis=1, kind="stable")[:, :k]
+        best = np.take_along_axis(cand, order, axis=1)
+        best_d = np.take_along_axis(dist, order, axis=1)
+        # A shortlist is safe when every reference left out is clearly farther than the k-th pick.
+        kth2 = np.take_along_axis(d2, best[:, -1:], axis=1)[:, 0] if k <= take else np.full(len(qid), np.inf)
+        if take < n_r:
+            left_out = d2.copy()
+            np.put_along_axis(left_out, cand, np.inf, axis=1)
+            margin = np.take_along_axis(tol, best[:, -1:], axis=1)[:, 0]
+            unsafe = left_out.min(axis=1) <= kth2 + 2 * margin + 2 * np.max(tol, axis=1)
+        else:
+            unsafe = np.zeros(len(qid), dtype=bool)
+        for i in np.flatnonzero(~unsafe):
+            for j, dv in zip(best[i], best_d[i]):
+                if np.isfinite(dv):
+                    rows.append((qid[i], r_ids[j], float(dv)))
+        hard = np.flatnonzero(unsafe)
+        if hard.size:
+            rows.extend(_exact_rows(qx[hard], qid[hard], r_ids, r_x, k))
+    if not rows:
         return _empty()
-    return pd.DataFrame({"claim_id": out_q, "neighbor_id": out_n, "distance": out_d})
+    q_out, n_out, d_out = zip(*rows)
+    return pd.DataFrame({"claim_id": list(q_out), "neighbor_id": list(n_out), "distance": list(d_out)})
 
 
 def _finish(candidates: DataFrame, k: int) -> DataFrame:
@@ -87,7 +129,7 @@ def _finish(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
+def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
     """Exact ``k`` nearest other points of every point (claim_id, features)."""
     m = points.count()
     if m < k + 1:
