@@ -195,3 +195,27 @@ SELECT provider_id, CAST(count(*) AS BIGINT) AS claims,
        sum(billed_amount) AS billed_total,
        bool_or(rule_3) AS suspicious
 FROM labels WHERE provider_id IS NOT NULL GROUP BY provider_id"""
+
+
+def provider_peer_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider pricing per procedure against peer providers, as a robust z-score."""
+    return L.provider_peer_outliers(dated_claims_table(spark, tables_dir))
+
+
+PROVIDER_PEER_OUTLIERS_SQL = "WITH " + CURRENT_CLAIMS_CTE + """,
+pp AS (
+  SELECT provider_id, procedure_code, count(*) AS claims, avg(billed_amount) AS mean_billed
+  FROM dated WHERE provider_id IS NOT NULL AND procedure_code IS NOT NULL
+  GROUP BY provider_id, procedure_code HAVING avg(billed_amount) IS NOT NULL
+),
+med AS (
+  SELECT procedure_code, count(*) AS peer_providers, quantile_cont(mean_billed, 0.5) AS peer_median
+  FROM pp GROUP BY procedure_code HAVING count(*) >= 3
+),
+wm AS (SELECT pp.*, med.peer_providers, med.peer_median FROM pp JOIN med USING (procedure_code)),
+mad AS (SELECT procedure_code, quantile_cont(abs(mean_billed - peer_median), 0.5) AS peer_mad
+        FROM wm GROUP BY procedure_code)
+SELECT provider_id, procedure_code, CAST(claims AS BIGINT) AS claims, mean_billed,
+       CAST(peer_providers AS BIGINT) AS peer_providers, peer_median, peer_mad,
+       CASE WHEN peer_mad > 0 THEN 0.6745 * (mean_billed - peer_median) / peer_mad END AS robust_z
+FROM wm JOIN mad USING (procedure_code)"""

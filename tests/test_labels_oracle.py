@@ -20,6 +20,7 @@ CASES = [
     ("suspicious_providers", J.suspicious_providers, J.SUSPICIOUS_PROVIDERS_SQL),
     ("provider_flag_summary", J.provider_flag_summary, J.PROVIDER_FLAG_SUMMARY_SQL),
     ("current_claims", J.current_claims, J.CURRENT_CLAIMS_SQL),
+    ("provider_peer_outliers", J.provider_peer_outliers, J.PROVIDER_PEER_OUTLIERS_SQL),
 ]
 
 
