@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscreen.operators.ranking import positions
 from claimscreen.operators.running import running_totals, unit_interval_bucket
 
 CURVE_BUCKETS = 1024
@@ -221,3 +222,27 @@ def recall_at_precision(scored: DataFrame, target: float = 0.8,
         # A global aggregate has exactly one row, null when no threshold qualifies.
         return best.select("threshold", "precision", "recall")
     return groups.join(best, list(by), "left").select(*by, "threshold", "precision", "recall")
+
+
+def recall_at_budget(scored: DataFrame, budgets: Sequence[int] = (100, 500, 1000, 5000),
+                     by: Sequence[str] = ("model_version",), buckets: int = 4096) -> DataFrame:
+    """Fraud found when investigators review only the top ``N`` scores of each group.
+
+    Scores are ranked by probability (highest first, ties to the smaller
+    claim_id) with exact distributed positions, then one aggregation counts,
+    for every budget, the reviewed rows and the frauds among them.
+    """
+    ranked = positions(scored.withColumn("_neg_p", -F.col("probability")), list(by), ["_neg_p", "claim_id"],
+                       unit_interval_bucket(F.lit(1.0) - F.col("probability"), buckets), "_pos")
+    cells = [F.struct(F.lit(n).alias("budget"),
+                      F.count_if(F.col("_pos") <= n).alias("reviewed"),
+                      F.count_if((F.col("_pos") <= n) & (F.col("label") == 1)).alias("fraud_found"))
+             for n in budgets]
+    counts = ranked.groupBy(*by).agg(F.count_if(F.col("label") == 1).alias("_positives"), *[
+        c.alias(f"_b{i}") for i, c in enumerate(cells)])
+    out = counts.select(*by, "_positives", F.explode(F.array(*[F.col(f"_b{i}") for i in range(len(budgets))])).alias("_b"))
+    return out.select(
+        *by, F.col("_b.budget").cast("int").alias("budget"), F.col("_b.reviewed").cast("bigint").alias("reviewed"),
+        F.col("_b.fraud_found").cast("bigint").alias("fraud_found"),
+        _ratio(F.col("_b.fraud_found"), F.col("_positives")).alias("recall"),
+        _ratio(F.col("_b.fraud_found"), F.col("_b.reviewed")).alias("precision"))

@@ -246,3 +246,24 @@ SELECT model_version, rank, claim_id, billed_amount, paid_amount, reason_code, o
 TOP_FLAGGED_CLAIMS_SQL = _top_sql("predicted_is_fraud_optimal_threshold = 1")
 TOP_FALSE_NEGATIVES_SQL = _top_sql("is_fraud = 1 AND predicted_is_fraud_optimal_threshold = 0")
 TOP_FALSE_POSITIVES_SQL = _top_sql("is_fraud = 0 AND predicted_is_fraud_optimal_threshold = 1")
+
+
+def recall_at_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and precision of reviewing each version's top 100, 500, 1000 and 5000 scores."""
+    return M.recall_at_budget(_scored(spark, tables_dir))
+
+
+RECALL_AT_BUDGET_SQL = "WITH " + SCORED_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY probability DESC, claim_id) AS pos FROM scored
+),
+budgets AS (SELECT unnest([100, 500, 1000, 5000]) AS budget)
+SELECT model_version, CAST(budget AS INTEGER) AS budget,
+       CAST(count(*) FILTER (WHERE pos <= budget) AS BIGINT) AS reviewed,
+       CAST(count(*) FILTER (WHERE pos <= budget AND label = 1) AS BIGINT) AS fraud_found,
+       CASE WHEN count(*) FILTER (WHERE label = 1) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE pos <= budget AND label = 1) / count(*) FILTER (WHERE label = 1) END AS recall,
+       CASE WHEN count(*) FILTER (WHERE pos <= budget) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE pos <= budget AND label = 1) / count(*) FILTER (WHERE pos <= budget) END
+         AS precision
+FROM ranked, budgets GROUP BY model_version, budget"""

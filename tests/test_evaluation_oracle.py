@@ -24,6 +24,7 @@ CASES = [
     ("top_flagged_claims", J.top_flagged_claims, J.TOP_FLAGGED_CLAIMS_SQL),
     ("top_false_negatives", J.top_false_negatives, J.TOP_FALSE_NEGATIVES_SQL),
     ("top_false_positives", J.top_false_positives, J.TOP_FALSE_POSITIVES_SQL),
+    ("recall_at_budget", J.recall_at_budget, J.RECALL_AT_BUDGET_SQL),
 ]
 
 
