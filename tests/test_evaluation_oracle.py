@@ -35,6 +35,7 @@ def test_matches_sql(spark, request, which, name, job, sql):
     assert_same_rows(job(spark, tables), duck(tables, sql))
 
 
+# (label, probability) pairs made up for the test.
 EXAMPLE = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.4), (0, 0.3), (1, 0.2), (0, 0.1)]
 
 

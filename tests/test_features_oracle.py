@@ -28,6 +28,7 @@ def test_matches_sql(spark, request, which, name, job, sql):
 
 def test_history_edges(spark):
     d = dt.date
+    # Claims of one provider made up for the test.
     rows = [
         ("h1", 1, 7, d(2024, 1, 1)), ("h2", 1, 7, d(2024, 1, 1)), ("h3", 2, 7, d(2024, 1, 31)),
         ("h4", 1, 7, d(2024, 2, 1)), ("h5", 1, 7, d(2024, 12, 31)), ("h6", 1, 7, d(2025, 1, 1)),

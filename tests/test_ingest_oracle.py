@@ -81,6 +81,7 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
         ("paid_amount", "double"), ("reason_code", "string"), ("claim_status", "string"), ("outcome", "string"),
         ("follow_up_required", "string"), ("ar_status", "string"), ("service_type", "string"),
         ("plan_type", "string"), ("received_at", "timestamp")])
+    # Claims and feed rows made up for the test.
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 
     def row(cid, billed, t):

@@ -26,6 +26,7 @@ def run(spark, sf001):
 
 
 def test_encoding_hand_cases(spark):
+    # Rows made up for the test.
     df = spark.createDataFrame([("1", "a", 1.0), ("2", "b", 2.0), ("3", "c", 3.0), ("4", None, None)],
                                "claim_id string, k string, x double").withColumn("is_fraud", F.lit(0))
     spec = E.fit_feature_spec(df, numeric=["x"], categorical=["k"])
@@ -147,6 +148,7 @@ def test_small_grid_tuning_and_scores(spark, run):
 
 
 def test_planted_signal_is_learned(spark):
+    # Random points made up for the test; the label is the sign of the first feature.
     rng = np.random.default_rng(7)
     x = rng.normal(size=(600, 3))
     rows = [(f"c{i}", [float(v) for v in x[i]], int(x[i, 0] > 0)) for i in range(600)]

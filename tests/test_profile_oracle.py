@@ -43,6 +43,7 @@ def test_schema_check_fails_on_wrong_type(spark):
 def test_dates_read_exactly(spark):
     from pyspark.sql import functions as F
     from claimscreen.functions.dates import service_date
+    # Date texts made up for the test.
     texts = ["2024-07-15", "7/15/2024", "2023-02-30", "13/45/2023", "2024/07/15", "unknown", "",
              " 2024-07-15", "2/29/2024", "2/29/2023", "0000-00-00", "N/A", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string")
