@@ -26,6 +26,23 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_columns(read_claims(spark, tables_dir))
 
 
+_PROFILE_TYPES = [
+    ("claim_id", "string"), ("provider_id", "bigint"), ("patient_id", "bigint"), ("date_of_service", "string"),
+    ("procedure_code", "bigint"), ("billed_amount", "double"), ("allowed_amount", "double"),
+    ("paid_amount", "double"), ("reason_code", "string"), ("claim_status", "string"), ("outcome", "string"),
+    ("follow_up_required", "string"), ("ar_status", "string"), ("service_type", "string"),
+    ("plan_type", "string"), ("received_at", "timestamp"),
+]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS \"column\", '{t}' AS type, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL"
+    + (f" AND NOT isnan({c})" if t == "double" else "")
+    + ") AS BIGINT) AS non_null FROM claims"
+    for i, (c, t) in enumerate(_PROFILE_TYPES)
+)
+
+
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per raw claims column."""
     return P.null_counts(read_claims(spark, tables_dir))

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck
 
 CASES = [
     ("table_shape", J.table_shape, J.TABLE_SHAPE_SQL),
+    ("profile_columns", J.profile_columns, J.PROFILE_COLUMNS_SQL),
     ("null_counts", J.null_counts, J.NULL_COUNTS_SQL),
     ("preview_claims", J.preview_claims, J.PREVIEW_CLAIMS_SQL),
     ("parse_service_date", J.parse_service_date, J.PARSE_SERVICE_DATE_SQL),
