@@ -339,7 +339,11 @@ def heldout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_fold_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold chosen on out-of-fold training scores, with test metrics at it."""
-    run = _run(spark, tables_dir)
+    return out_of_fold_report(_run(spark, tables_dir))
+
+
+def out_of_fold_report(run: ScreeningRun) -> DataFrame:
+    """The out-of-fold threshold of ``run`` and the test precision, recall and F1 at it."""
     t = M.best_f1_threshold(run.out_of_fold_scores(), by=[]).select("threshold")
     test = run.test_scores().crossJoin(t)
     hit = F.col("probability") >= F.col("threshold")

@@ -159,3 +159,41 @@ def test_planted_signal_is_learned(spark):
     assert TR.fold_f1(TR.score(model, vec)) > 0.95
     imp = model.featureImportances.toArray()
     assert imp[0] == max(imp)
+
+
+def test_fold_resampled_search_and_out_of_fold_threshold(spark, run):
+    res = run.fold_resampled_tuning()
+    assert res.count() == 2 and res.where("is_best").count() == 1
+    oof = run.out_of_fold_scores()
+    train_ids = run.split().where("split = 'train'").select("claim_id")
+    assert oof.count() == train_ids.count()
+    assert oof.join(run.split().where("split = 'test'").select("claim_id"), "claim_id").count() == 0
+    assert oof.where("claim_id like 'synthetic-%'").count() == 0
+    model = run.fold_resampled_model()
+    assert model.getNumTrees in (5,)
+    report = MD.out_of_fold_report(run).collect()
+    assert len(report) == 1
+    r = report[0]
+    assert 0 <= r.threshold <= 1 and all(0 <= v <= 1 for v in (r.precision, r.recall, r.f1))
+
+
+def test_screening_job_and_new_claims(spark, run):
+    from claimscreen.plans import screening as SC
+    lists = SC.screening_job(run)
+    rows = lists.collect()
+    assert len(rows) <= 30
+    for r in rows:
+        if r.list == "flagged":
+            assert r.predicted_is_fraud_optimal_threshold == 1
+        elif r.list == "false_negative":
+            assert r.is_fraud == 1 and r.predicted_is_fraud_optimal_threshold == 0
+        else:
+            assert r.is_fraud == 0 and r.predicted_is_fraud_optimal_threshold == 1
+    fn = {r.claim_id for r in rows if r.list == "false_negative"}
+    fp = {r.claim_id for r in rows if r.list == "false_positive"}
+    assert not fn & fp
+    new = SC.score_new(run)
+    known = {r.claim_id for r in run.inputs().select("claim_id").collect()}
+    got = new.collect()
+    assert got and not known & {r.claim_id for r in got}
+    assert all(0 <= r.probability <= 1 and r.flagged in (0, 1) for r in got)
