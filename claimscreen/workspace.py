@@ -100,15 +100,23 @@ class Workspace:
         return f"{self.root}/{name}"
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.create(jpath, False).close()
+
+
 def model_stage(ws: Workspace, stage: str, build, loader):
     """Load the committed model of ``stage`` or build, save and return it.
 
-    A saved MLlib model is committed once its metadata folder has Spark's
-    ``_SUCCESS`` marker.
+    A saved MLlib model is committed by a ``_COMMITTED`` marker written after
+    the whole save has finished, so a save cut short is never loaded.
     """
     for attempt in list_dirs(ws.spark, f"{ws.root}/{stage}"):
-        if path_exists(ws.spark, f"{attempt}/metadata/_SUCCESS"):
+        if path_exists(ws.spark, f"{attempt}/_COMMITTED"):
             return loader(attempt)
     model = build()
-    model.write().save(f"{ws.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}")
+    target = f"{ws.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
+    model.write().save(target)
+    touch(ws.spark, f"{target}/_COMMITTED")
     return model
