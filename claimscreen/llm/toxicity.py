@@ -92,6 +92,10 @@ class ToxicityModel:
             out[first:last] = self.score_words(buckets, firsts)
         return out
 
+    def cuts(self, langs: pa.Array) -> np.ndarray:
+        """Decision threshold for each language."""
+        return np.array([self.thresholds.get(x, self.threshold) for x in langs.to_pylist()], float)
+
     def score_words(self, buckets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         sequence, begin = padded(buckets, firsts)
         pooled = []
@@ -248,9 +252,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch["lang"].to_pylist()
-            scores = shared.value.scores(batch["text"])
-            cuts = np.array([shared.value.thresholds.get(x, shared.value.threshold) for x in langs], float)
+            scores, cuts = shared.value.scores(batch["text"]), shared.value.cuts(batch["lang"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores), pa.array(cuts), pa.array(scores >= cuts)],
                 ["doc_id", "score", "threshold", "toxic"])
@@ -261,6 +263,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text", "lang").mapInArrow(score, schema)
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Documents that score below the threshold of their language, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch["text"]) < shared.value.cuts(batch["lang"])))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a classifier that has seen two thirds of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
