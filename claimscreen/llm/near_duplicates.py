@@ -12,10 +12,10 @@ earlier go on, so a long document costs little more than reading it.
 
 Signatures are cut into bands, and documents that share a band are candidates.
 In every round each document is compared, by an exact count of shared shingles,
-with one randomly drawn member of another class in each of its bands; verified
-links merge classes, and rounds go on until one finds no link.  So a round costs
-one comparison per document and band however large a group is, and no step forms
-all pairs of a group.  Copies are reduced to one row before all this.
+with two members of other classes that it shares bands with; verified links merge
+classes, and rounds go on until one finds no link.  So a round costs two
+comparisons per document however large a group is, and no step forms all pairs of a
+group.  Copies are reduced to one row before all this.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscreen.llm import textbytes
@@ -120,8 +120,8 @@ def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["copy", *batch.schema.names])
 
 
-def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of the pairs of texts in each row."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weighted Jaccard similarity of the pair of texts in each row."""
     for batch in batches:
         out = np.zeros(len(batch))
         for i in range(len(batch)):
@@ -132,7 +132,8 @@ def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
             both = np.minimum(counts[text == 0][at_a], counts[text == 1][at_b]).sum()
             out[i] = both / max(1, counts.sum() - both)
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(out)], ["a", "b", "similarity"])
+        kept = ["a", "b", "label_a", "label_b"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(out)], [*kept, "similarity"])
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -160,20 +161,27 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _partners(members: DataFrame, number: int) -> DataFrame:
-    """For every member of a band that holds several classes, a random member of another class: pairs a < b.
+def _partners(members: DataFrame, order: Column) -> DataFrame:
+    """Pairs to compare: members of bands that hold several classes, with members of another class.
 
-    Two members of different classes are drawn per band: the one that comes
-    first in the round's random order, and the first of another class than that.
-    Each member is paired with the one that isn't of its class.
+    Two members of different classes stand for a band: the first one in
+    ``order``, and the first of another class than that.  A member may meet one
+    of them in each of its bands; it is paired with the two that it meets most
+    often, which are the likeliest to be alike.
     """
-    drawn = F.struct(F.xxhash64(F.lit(number), "copy").alias("order"), "copy", "label")
-    first = stored(members.groupBy("band").agg(F.min(drawn).alias("first")))
+    ranked = F.struct(order.alias("order"), "copy", "label")
+    first = stored(members.groupBy("band").agg(F.min(ranked).alias("first")))
     others = members.join(first, "band").where(F.col("label") != F.col("first.label"))
-    second = stored(others.groupBy("band", "first").agg(F.min(drawn).alias("second")))
-    other = F.when(F.col("label") == F.col("first.label"), F.col("second.copy")).otherwise(F.col("first.copy"))
-    return (members.join(second, "band")
-            .select(F.least("copy", other).alias("a"), F.greatest("copy", other).alias("b")).distinct())
+    both = stored(others.groupBy("band", "first").agg(F.min(ranked).alias("second")))
+    other = F.when(F.col("label") == F.col("first.label"), F.col("second")).otherwise(F.col("first"))
+    met = (members.join(both, "band").select("copy", "label", other.alias("other"))
+           .groupBy("copy", "label", "other").agg(F.count("*").alias("bands")))
+    best = F.row_number().over(Window.partitionBy("copy").orderBy(F.desc("bands"), "other"))
+    one, two = F.struct("copy", "label"), F.struct("other.copy", "other.label")
+    return (met.withColumn("best", best).where("best <= 2")
+            .select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct()
+            .select(F.col("one.copy").alias("a"), F.col("two.copy").alias("b"),
+                    F.col("one.label").alias("label_a"), F.col("two.label").alias("label_b")))
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -197,25 +205,29 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     candidates = stored(bands.join(several, "band", "left_semi").distinct())
     wanted = candidates.select("copy").distinct()
     sources = stored(texts.groupBy("copy").agg(F.first("text").alias("text")).join(wanted, "copy", "left_semi"))
-    members = candidates.withColumn("label", F.col("copy"))
-    links, tested, number = None, None, 0
+    sizes = candidates.groupBy("band").agg(F.count("*").alias("size"))
+    central = candidates.join(sizes, "band").groupBy("copy").agg(F.sum("size").alias("central"))
+    members = stored(candidates.join(central, "copy").withColumn("label", F.col("copy")))
+    tested, number = None, 0
     while True:
-        number += 1
-        pairs = _partners(members, number)
+        # The members with the most company first: what a group's texts were made from links most of them.
+        order = F.xxhash64(F.lit(number), "copy") if number else -F.col("central")
+        pairs = _partners(members, order)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         compared = stored(
             pairs.join(sources.withColumnRenamed("copy", "a"), "a")
             .join(sources.select(F.col("copy").alias("b"), F.col("text").alias("other_text")), "b")
-            .mapInArrow(_shared_shingles, "a bigint, b bigint, similarity double"))
-        found = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        links = found if links is None else links.union(found)
+            .mapInArrow(_compared, "a bigint, b bigint, label_a bigint, label_b bigint, similarity double"))
+        found = compared.where(F.col("similarity") >= similarity)
         if found.isEmpty():
             break
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        labels = connected(links)
-        members = stored(candidates.join(labels.withColumnRenamed("a", "copy"), "copy", "left")
-                         .select("copy", "band", F.coalesce("label", "copy").alias("label")))
+        number += 1
+        failed = compared.where(F.col("similarity") < similarity).select("a", "b")
+        tested = failed if tested is None else tested.union(failed)
+        merged = connected(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        members = stored(members.join(merged.select(F.col("a").alias("label"), F.col("label").alias("new")), "label", "left")
+                         .select("copy", "band", "central", F.coalesce("new", "label").alias("label")))
     copies = stored(texts.select("doc_id", F.when(F.col("copy") != NO_WORDS, F.col("copy")).alias("copy")))
     label = members.select("copy", "label").distinct()
     sizes = (copies.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
