@@ -88,11 +88,11 @@ def scan_versions(documents: DataFrame, ledger: str) -> DataFrame:
     versions = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "blob", F.sha2("text", 256))
     known = read_ledger(spark, ledger).where(F.col("rules") == RULES_VERSION)
-    unseen = (versions.join(known.select("blob"), "blob", "left_anti")
-              .groupBy("blob").agg(F.first("text").alias("text")))  # copies meet as one row per task and blob
+    blobs = versions.groupBy("blob").agg(F.first("text").alias("text"))  # copies meet as one row per task and blob
+    unseen = blobs.join(known.select("blob"), "blob", "left_anti")
     unseen.mapInArrow(_scan, LEDGER).write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
     scans = (read_ledger(spark, ledger).where(F.col("rules") == RULES_VERSION)
-             .groupBy("blob").agg(F.first("findings").alias("findings")))  # once, if two runs scanned it at a time
+             .groupBy("blob").agg(F.first("findings").alias("findings")).checkpoint())  # once, if two runs scanned it
     return versions.select("doc_id", "blob").join(scans, "blob")
 
 
