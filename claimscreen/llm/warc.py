@@ -148,7 +148,7 @@ def read_archives(spark: SparkSession, path: str, columns: str = SCHEMA) -> Data
 
 
 def write_archives(pages: DataFrame, path: str, captured: str = "2000-01-01T00:00:00Z") -> None:
-    """Write one record per row of ``pages`` (page_id, url, html) as WARC files below ``path``.
+    """Write one record per row of ``pages`` (page_id, url, html) as gzipped WARC files below ``path``.
 
     Of rows with equal payloads of at least 100 bytes, the one with the smallest
     page_id is a response and the others are revisits that refer to it; repeated rows
@@ -179,4 +179,4 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2000-01-01T00:0
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), header("WARC-Payload-Length", F.col("size")),
         F.lit(f"Content-Type: application/http; msgtype=response{END}"),
         header("Content-Length", F.octet_length(block)), F.lit(END), block)
-    told.select(record.alias("value")).write.option("lineSep", END * 2).text(path)
+    told.select(record.alias("value")).write.option("lineSep", END * 2).text(path, compression="gzip")
