@@ -31,6 +31,8 @@ END = 255
 PARTS = 64
 SLOT_BITS = 16
 CACHE_BITS = 21
+# Bytes of text whose sequences a task sorts at a time.
+COUNTED_TOGETHER = 4 << 20
 
 
 def sequences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -53,10 +55,14 @@ def sequences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [numbers for _, _, numbers, _ in sequences(batch["text"])]
-        if found:
-            numbers, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], ["sequence", "n"])
+        held, size = [], 0
+        for _, last, numbers, _ in sequences(batch["text"]):
+            held.append(numbers)
+            size += len(numbers)
+            if size >= COUNTED_TOGETHER or last == len(batch):
+                found, counts = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["sequence", "n"])
+                held, size = [], 0
 
 
 def node_keys(numbers: np.ndarray, depth: int, bit: int) -> np.ndarray:
