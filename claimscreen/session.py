@@ -49,10 +49,8 @@ def apply_defaults(spark: SparkSession) -> None:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, or None when unset."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own folder is a new one below the configured folder in every session, so no later session finds it.
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:

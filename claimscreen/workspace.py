@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscreen.session import work_root
 
 
+# Change it when a stage computes something else, so that results of earlier code are not reused.
+STAGE_VERSION = "2"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -75,7 +79,7 @@ class Workspace:
     def for_inputs(cls, spark: SparkSession, job: str, input_paths: list[str],
                    root: str | None = None) -> "Workspace":
         base = (root or work_root(spark)).rstrip("/")
-        return cls(spark, f"{base}/claimscreen/{job}/{input_fingerprint(spark, input_paths)}")
+        return cls(spark, f"{base}/claimscreen/{STAGE_VERSION}/{job}/{input_fingerprint(spark, input_paths)}")
 
     def committed(self, stage: str) -> str | None:
         """Folder of a committed attempt of ``stage``, if any."""
