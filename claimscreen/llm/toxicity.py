@@ -206,7 +206,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = TRAIN
     labels and texts of over ``TRAINING_WORDS`` words don't train, and a
     document labelled more than once is toxic if any label says so.  One text in
     five calibrates the thresholds: a language with at least ``min_positives``
-    toxic texts among those gets its own, the others share one.  Without any
+    toxic texts among those gets its own, the others share one, which is 0.7 if
+    there are fewer in all.  Without any
     toxic or any clean text the model returns one constant score.
     """
     marks = (labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -220,7 +221,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = TRAIN
     model = train([w for w, h in zip(words, held, strict=True) if not h], labels[~held])
     scores = np.array([model.score_words(w, np.array([0, w.shape[1]]))[0]
                        for w, h in zip(words, held, strict=True) if h])
-    model.threshold = best_threshold(scores, labels[held], DECISION)
+    if labels[held].sum() >= min_positives:  # fewer can't place a cut, and clean texts would go
+        model.threshold = best_threshold(scores, labels[held], DECISION)
     langs = rows["lang"].to_numpy()[held]
     for lang in {x for x in langs if x is not None}:
         own = langs == lang
