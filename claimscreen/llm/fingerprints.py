@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +30,20 @@ SECTION_BITS = 3
 LEAF = 8
 
 
-def _digest(parts: bytes, size: int = 16) -> bytes:
-    return hashlib.blake2b(parts, digest_size=size).digest()
-
-
-def fingerprint(text: bytes, borders: np.ndarray) -> str:
-    """The tree of a text that is cut into phrases at ``borders`` (the first is 0, the last the length)."""
-    sections, paragraphs, leaves = [], [], []
-    section_nodes, nodes, own = [], [], hashlib.blake2b(digest_size=16)
-    for a, b in zip(borders[:-1], borders[1:], strict=True):
-        phrase = text[a:b]
-        own.update(phrase)
-        leaves.append(_digest(phrase, LEAF // 2).hex())
-        if phrase[-1] == 10 or b == len(text):
-            node = own.digest()
-            nodes.append(node)
-            paragraphs.append("".join(leaves))
-            leaves, own = [], hashlib.blake2b(digest_size=16)
-            if phrase == b"\n" or node[0] >> (8 - SECTION_BITS) == 0 or b == len(text):
-                section_nodes.append(_digest(b"".join(nodes)))
-                sections.append(";".join(paragraphs))
-                nodes, paragraphs = [], []
+def _digest(parts: bytes) -> bytes:
+    return hashlib.blake2b(parts, digest_size=16).digest()
+
+
+def fingerprint(lines: list[bytes], phrases: list[str]) -> str:
+    """The tree of a text from its paragraphs and the joined phrase hashes of each."""
+    sections, section_nodes, nodes, first = [], [], [], 0
+    for number, line in enumerate(lines, 1):
+        node = _digest(line)
+        nodes.append(node)
+        if line == b"\n" or node[0] >> (8 - SECTION_BITS) == 0 or number == len(lines):
+            section_nodes.append(_digest(b"".join(nodes)))
+            sections.append(";".join(phrases[first:number]))
+            nodes, first = [], number
     return "/".join([_digest(b"".join(section_nodes)).hex(), *sections])
 
 
@@ -59,11 +53,14 @@ def fingerprints(texts: pa.Array) -> list[str]:
     for _, _, data, offsets in textbytes.pieces(texts):
         starts, ends, _ = textbytes.spans(data, offsets, textbytes.NOT_SPACE)
         last_word = textbytes.span_hashes(data, starts, ends) >> np.uint64(64 - PHRASE_BITS) == 0
-        borders = np.unique(np.concatenate([ends[last_word], np.flatnonzero(data == 10) + 1, offsets]))
-        first = np.searchsorted(borders, offsets)
-        raw = data.tobytes()
-        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-            out.append(fingerprint(raw[a:b], (borders[first[i]:first[i + 1] + 1] - a).tolist()))
+        lines = np.unique(np.concatenate([np.flatnonzero(data == 10) + 1, offsets]))
+        borders = np.unique(np.concatenate([ends[last_word], lines]))
+        hashes = textbytes.span_hashes(data, borders[:-1], borders[1:]) >> np.uint64(64 - 4 * LEAF)
+        raw, leaf = data.tobytes(), hashes.astype(">u4").tobytes().hex()
+        ends_of, phrase = lines.tolist(), (np.searchsorted(borders, lines) * LEAF).tolist()
+        content = [raw[a:b] for a, b in pairwise(ends_of)]
+        phrases = [leaf[a:b] for a, b in pairwise(phrase)]
+        out += [fingerprint(content[a:b], phrases[a:b]) for a, b in pairwise(np.searchsorted(lines, offsets).tolist())]
     return out
 
 
@@ -114,12 +111,15 @@ def with_fingerprints(df: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     The other columns stay; a new name must not be among them.  Null and empty
     texts have the fingerprint of the empty text, and equal texts have equal ones.
+    Texts that repeat within a batch of rows are read once.
     """
     kept = [c for c in df.columns if c not in texts]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pa.array(fingerprints(batch[c]), pa.string()) for c in texts]
+            every = pa.concat_arrays([batch[c].cast(pa.large_string()).fill_null("") for c in texts]).dictionary_encode()
+            found = pa.array(fingerprints(every.dictionary), pa.string())
+            made = [found.take(every.indices.slice(k * len(batch), len(batch))) for k in range(len(texts))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *made], [*kept, *texts.values()])
 
     schema = df.select(*kept, *[F.col(c).cast("string").alias(n) for c, n in texts.items()]).schema
