@@ -19,24 +19,25 @@ Missing feature values are replaced by 0 - the mean of a standardised
 feature - when rows become vectors.
 
 The grid search scores every setting on the folds with the fraud-class F1
-at probability > 0.5.  Fold data is cached once and reused by all settings;
-settings are fitted several at a time (``parallelism``), each fit itself
-running distributed.
+at probability > 0.5.  Its many small fits run side by side, each in one task
+(see ``claimscreen.operators.boosting``); only the chosen setting is fitted by MLlib.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscreen.config import GRID
+from claimscreen.operators.boosting import bin_edges, binned, f1_by_trees
 
 GRID_ORDER = ("n_estimators", "learning_rate", "max_depth", "colsample_bytree", "subsample", "gamma")
 
@@ -49,22 +50,27 @@ def grid_settings(grid: dict | None = None) -> list[dict]:
 
 
 ROWS_PER_PARTITION = 200_000
+# Rows of a fold that a fit of the grid search learns from, at most.
+SEARCH_ROWS = 250_000
 
 
 def sized(rows: DataFrame, count: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """``rows`` spread over one partition per ``rows_per_partition`` rows.
 
-    Each boosting round runs a few small jobs over the training rows; small
-    folds fitted many at a time go faster with few tasks per job, and large
-    ones still spread over the cluster.
+    Each boosting round runs a few small jobs over the training rows; few rows
+    go faster with few tasks per job, and many still spread over the cluster.
     """
     return rows.repartition(max(1, math.ceil(count / rows_per_partition)))
 
 
+def filled_features() -> Column:
+    """The ``features`` array with 0, the mean of a standardised feature, for nulls."""
+    return F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
+
+
 def to_vectors(rows: DataFrame, weight: float | None = None) -> DataFrame:
     """``features`` array -> MLlib vector (nulls as 0), plus ``weight`` for fraud rows."""
-    filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
-    out = rows.withColumn("features", array_to_vector(filled)).withColumn("label", F.col("label").cast("double"))
+    out = rows.withColumn("features", array_to_vector(filled_features())).withColumn("label", F.col("label").cast("double"))
     w = F.lit(1.0) if weight is None else F.when(F.col("label") == 1.0, F.lit(float(weight))).otherwise(F.lit(1.0))
     return out.withColumn("weight", w)
 
@@ -101,38 +107,55 @@ def fold_f1(scored: DataFrame) -> float:
     return 2 * r["tp"] / den if den else 0.0
 
 
-def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, DataFrame]], settings: list[dict],
-                parallelism: int = 4, seed: int = 42) -> DataFrame:
-    """Mean fold F1 of every setting; ``folds`` are (fit rows, scored rows) vector pairs.
+def _matrix(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features (missing ones as 0) and labels of all rows, or of a random ``limit`` of more."""
+    count = rows.count()
+    if count > limit:
+        rows = rows.orderBy(F.xxhash64("features", "label")).limit(limit)
+    table = rows.select(filled_features().alias("features"), "label").toArrow()
+    labels = table["label"].to_numpy()
+    return table["features"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1), labels
+
+
+def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, float, DataFrame]], settings: list[dict],
+                seed: int = 42, fit_rows: int = SEARCH_ROWS) -> DataFrame:
+    """Mean fold F1 of every setting.
+
+    ``folds`` are triples of the rows to fit, the weight of their fraud rows, and
+    the rows to score; rows have ``features`` and ``label``.  Every fit is a task
+    of its own on at most ``fit_rows`` rows of a fold, drawn at random, and as
+    many are scored.  Settings that differ only in the number of trees share a fit.
 
     Returns one row per setting with ``mean_cv_f1`` and ``is_best`` (largest
     mean, ties to the earliest setting).
     """
-    cached = []
-    for fit_rows, eval_rows in folds:
-        n = fit_rows.count()
-        fit_rows = sized(fit_rows, n).persist()
-        eval_rows = eval_rows.persist()
-        fit_rows.count()
-        eval_rows.count()
-        cached.append((fit_rows, eval_rows, n))
-
-    def run(i_setting):
-        i, setting = i_setting
-        scores = []
-        for fit_rows, eval_rows, n in cached:
-            model = fit(fit_rows, setting, n, seed)
-            scores.append(fold_f1(score(model, eval_rows, keep=())))
-        return i, sum(scores) / len(scores)
-
-    # Longest fits first, so the pool does not end waiting on one big fit.
-    order = sorted(enumerate(settings), key=lambda p: -(p[1]["n_estimators"] * 2 ** p[1]["max_depth"]))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(run, order))
-    for fit_rows, eval_rows, _ in cached:
-        fit_rows.unpersist()
-        eval_rows.unpersist()
-    best = max(range(len(settings)), key=lambda i: (results[i], -i))
+    data = []
+    for rows, weight, others in folds:
+        x, y = _matrix(rows, fit_rows)
+        held_x, held_y = _matrix(others, fit_rows)
+        edges = [bin_edges(column) for column in x.T]
+        data.append(((binned(x, edges), y, np.where(y == 1, weight, 1.0)), (binned(held_x, edges), held_y)))
+    shared = spark.sparkContext.broadcast(data)  # a byte per feature of at most 2 * fit_rows rows a fold
+    alike: dict[tuple, list[int]] = {}
+    for i, setting in enumerate(settings):
+        alike.setdefault(tuple(setting[name] for name in GRID_ORDER[1:]), []).append(i)
+    # Deep trees take longest, so they start first.
+    fits = sorted(((members, fold) for members in alike.values() for fold in range(len(folds))),
+                  key=lambda fit: -settings[fit[0][0]]["max_depth"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                members, fold = fits[number]
+                trees = [int(settings[i]["n_estimators"]) for i in members]
+                scores = f1_by_trees(*shared.value[fold], settings[members[0]], trees, seed)
+                yield pd.DataFrame({"setting": members, "f1": [scores[n] for n in trees]})
+
+    scored = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "setting int, f1 double")
+    results = {i: 0.0 for i in range(len(settings))}
+    for r in scored.collect():  # a number per setting and fold
+        results[r["setting"]] += r["f1"] / len(folds)
+    best = max(range(len(settings)), key=lambda i: (round(results[i], 12), -i))
     rows = [(int(s["n_estimators"]), float(s["learning_rate"]), int(s["max_depth"]), float(s["colsample_bytree"]),
              float(s["subsample"]), float(s["gamma"]), float(results[i]), i == best) for i, s in enumerate(settings)]
     return spark.createDataFrame(

@@ -39,15 +39,11 @@ DEFAULT_SETTING = {"n_estimators": 50, "learning_rate": 0.1, "max_depth": 3, "co
 class ScreeningRun:
     """Stages of one screening run over the claims tables in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cfg: ScreeningConfig | None = None,
-                 parallelism: int | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, cfg: ScreeningConfig | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.cfg = cfg or ScreeningConfig()
         self.ws = screening_workspace(spark, tables_dir)
-        # Each fit is a chain of small distributed jobs, so several fits run at
-        # once to keep the executors busy.
-        self.parallelism = parallelism or max(4, 2 * spark.sparkContext.defaultParallelism)
         self._tag = hashlib.sha256(json.dumps(
             {"seed": self.cfg.seed, "test": self.cfg.test_size, "ratio": self.cfg.smote_ratio,
              "k": self.cfg.smote_k, "folds": self.cfg.cv_folds, "grid": self.cfg.grid}, sort_keys=True
@@ -107,11 +103,9 @@ class ScreeningRun:
             weight = self.weight_value()
             rows = S.stratified_folds(self.resampled().withColumnRenamed("row_id", "claim_id"),
                                       "label", self.cfg.cv_folds, self.cfg.seed)
-            vec = TR.to_vectors(rows, weight)
-            folds = [(vec.where(F.col("fold") != f), vec.where(F.col("fold") == f))
+            folds = [(rows.where(F.col("fold") != f), weight, rows.where(F.col("fold") == f))
                      for f in range(self.cfg.cv_folds)]
-            return TR.grid_search(self.spark, folds, TR.grid_settings(self.cfg.grid), self.parallelism,
-                                  self.cfg.seed)
+            return TR.grid_search(self.spark, folds, TR.grid_settings(self.cfg.grid), self.cfg.seed)
         return self.ws.stage(f"tuning-{self._tag}", build)
 
     def model(self) -> GBTClassificationModel:
@@ -146,7 +140,9 @@ class ScreeningRun:
         ids = self.folds().where(F.col("fold") != fold).select("claim_id")
         rows = self.train_vectors().join(ids, "claim_id", "left_semi")
         weight = S.positive_class_weight(rows.withColumnRenamed("label", "is_fraud")).first()["weight"]
-        return smote(self.spark, rows, self.cfg.smote_ratio, self.cfg.smote_k, self.cfg.seed), weight
+        resampled = self.ws.stage(f"fold_resampled-{fold}-{self._tag}", lambda: smote(
+            self.spark, rows, self.cfg.smote_ratio, self.cfg.smote_k, self.cfg.seed).select("label", "features"))
+        return resampled, weight
 
     def fold_holdout(self, fold: int) -> DataFrame:
         ids = self.folds().where(F.col("fold") == fold).select("claim_id")
@@ -154,12 +150,8 @@ class ScreeningRun:
 
     def fold_resampled_tuning(self) -> DataFrame:
         def build() -> DataFrame:
-            folds = []
-            for f in range(self.cfg.cv_folds):
-                rows, weight = self.fold_training(f)
-                folds.append((TR.to_vectors(rows, weight), TR.to_vectors(self.fold_holdout(f))))
-            return TR.grid_search(self.spark, folds, TR.grid_settings(self.cfg.grid), self.parallelism,
-                                  self.cfg.seed)
+            folds = [(*self.fold_training(f), self.fold_holdout(f)) for f in range(self.cfg.cv_folds)]
+            return TR.grid_search(self.spark, folds, TR.grid_settings(self.cfg.grid), self.cfg.seed)
         return self.ws.stage(f"fold_tuning-{self._tag}", build)
 
     def fold_resampled_model(self) -> GBTClassificationModel:

@@ -22,7 +22,7 @@ SMALL_GRID = {"n_estimators": [5], "learning_rate": [0.1], "max_depth": [2, 3],
 
 @pytest.fixture(scope="module")
 def run(spark, sf001):
-    return MD.ScreeningRun(spark, sf001, ScreeningConfig(grid=SMALL_GRID), parallelism=2)
+    return MD.ScreeningRun(spark, sf001, ScreeningConfig(grid=SMALL_GRID))
 
 
 def test_encoding_hand_cases(spark):
@@ -161,6 +161,23 @@ def test_planted_signal_is_learned(spark):
     assert imp[0] == max(imp)
 
 
+def test_search_scores_like_the_model_that_is_refit(spark):
+    # Random points made up for the test: an uneven class with a noisy border.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 5))
+    y = (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=4000) / 2 > 1).astype(int)
+    df = spark.createDataFrame([([float(v) for v in a], int(b), i % 2) for i, (a, b) in enumerate(zip(x, y))],
+                               "features array<double>, label int, part int").repartition(1).persist()
+    fit, held = df.where("part = 0"), df.where("part = 1")
+    settings = [{"n_estimators": n, "learning_rate": 0.1, "max_depth": 3, "colsample_bytree": 0.9, "subsample": 0.9,
+                 "gamma": 0.0} for n in (5, 20)]
+    found = {r.n_estimators: r.mean_cv_f1 for r in TR.grid_search(spark, [(fit, 2.0, held)], settings).collect()}
+    for setting in settings:
+        model = TR.fit(TR.to_vectors(fit, 2.0), setting)
+        scored = TR.score(model, TR.to_vectors(held), keep=())
+        assert abs(TR.fold_f1(scored) - found[setting["n_estimators"]]) < 0.03
+
+
 def test_fold_resampled_search_and_out_of_fold_threshold(spark, run):
     res = run.fold_resampled_tuning()
     assert res.count() == 2 and res.where("is_best").count() == 1
