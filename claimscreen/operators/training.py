@@ -82,7 +82,7 @@ def classifier(setting: dict, rows: int, seed: int = 42) -> GBTClassifier:
         maxIter=int(setting["n_estimators"]), stepSize=float(setting["learning_rate"]),
         maxDepth=int(setting["max_depth"]), featureSubsetStrategy=str(float(setting["colsample_bytree"])),
         subsamplingRate=float(setting["subsample"]),
-        minInfoGain=float(setting["gamma"]) / max(rows, 1), cacheNodeIds=True,
+        minInfoGain=float(setting["gamma"]) / max(rows, 1),
     )
 
 
