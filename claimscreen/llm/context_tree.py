@@ -30,7 +30,7 @@ DEPTH = 5
 END = 255
 PARTS = 64
 SLOT_BITS = 16
-CACHE_BITS = 21
+CACHE_BITS = 22
 # Bytes of text whose sequences a task sorts at a time.
 COUNTED_TOGETHER = 4 << 20
 
@@ -65,11 +65,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, size = [], 0
 
 
-def node_keys(numbers: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """Hash of the node that decides a byte's bit (0 is the highest) in a context of ``depth`` bytes."""
+def context_keys(numbers: np.ndarray, depth: int) -> np.ndarray:
+    """Hash of the context of ``depth`` bytes before each sequence's last one."""
     context = (numbers >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
+    return textbytes.mix(context + np.uint64(depth + 1 << 56))
+
+
+def path_keys(numbers: np.ndarray, bit: int) -> np.ndarray:
+    """What to add to a context's hash for the node that decides a bit of the last byte (0 is the highest)."""
     path = (numbers & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-    return textbytes.mix(context << np.uint64(8) | path) ^ textbytes.mix(np.full(1, depth + 1, np.uint64))
+    return path * np.uint64(0x9E3779B97F4A7C15)
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -93,21 +98,28 @@ def weigh(numbers: np.ndarray, counts: np.ndarray, bottom: int, top: int,
     a one, w: weight of the node's own estimate) and the log probabilities of the
     subtrees at the top, each at its first sequence and zero elsewhere.
     """
-    nodes, tops = [], {}
+    nodes, tops, by_context = [], {}, {}
+    for depth in range(bottom, top - 1, -1):
+        ending = numbers & np.uint64((1 << 8 * (depth + 1)) - 1)
+        order = np.argsort(ending, kind="stable")
+        by_context[depth] = order, ending[order], counts[order], context_keys(numbers, depth)
     for bit in range(8):
         one = (numbers >> np.uint64(7 - bit)) & np.uint64(1)
+        path = path_keys(numbers, bit)
         under = None if below is None else below[bit]
-        for depth in range(bottom, top - 1, -1):
-            keys, at, group = np.unique(node_keys(numbers, depth, bit), return_index=True, return_inverse=True)
-            ones = np.bincount(group, counts * one)
-            total = np.bincount(group, counts)
+        for depth, (order, ending, count, context) in by_context.items():
+            node = ending >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            at = order[first]
+            ones = np.add.reduceat(count * one[order], first).astype(float)
+            total = np.add.reduceat(count, first).astype(float)
             own = log_estimate(total - ones, ones)
             if under is None:
                 whole, weight = own, np.ones(len(own))
             else:
-                whole = np.logaddexp(own, np.bincount(group, under)) - np.log(2)
+                whole = np.logaddexp(own, np.add.reduceat(under[order], first)) - np.log(2)
                 weight = np.exp(own - np.log(2) - whole)
-            nodes.append(pd.DataFrame({"key": keys, "n": total, "p": (ones + 0.5) / (total + 1), "w": weight}))
+            nodes.append(pd.DataFrame({"key": context[at] + path[at], "n": total, "p": (ones + 0.5) / (total + 1), "w": weight}))
             under = np.zeros(len(numbers))
             under[at] = whole
         tops[bit] = under
@@ -146,15 +158,17 @@ class ContextTree:
 
         A context that training never saw predicts like the longest one it did see.
         """
-        total, part = np.zeros(len(numbers)), part_of(numbers)
+        total, part = np.zeros(len(numbers)), part_of(numbers) << SLOT_BITS
+        contexts = [context_keys(numbers, depth) for depth in range(DEPTH + 1)]
         for bit in range(8):
+            path = path_keys(numbers, bit)
             mixed, seen = np.full(len(numbers), 0.5), np.zeros(len(numbers), bool)
             for depth in range(DEPTH, -1, -1):
-                keys = node_keys(numbers, depth, bit)
+                keys = contexts[depth] + path
                 slot = (keys & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-                slot += (part if depth > 1 else PARTS) << SLOT_BITS
-                held = self.tags[slot] == (keys >> np.uint64(32) | np.uint64(1))
-                p, w = self.values[slot].T
+                slot += part if depth > 1 else PARTS << SLOT_BITS
+                held = self.tags[slot] == (keys >> np.uint64(32) | np.uint64(1)).astype(np.uint32)
+                p, w = self.values.take(slot, axis=0).T
                 mixed = np.where(held, np.where(seen, w * p + (1 - w) * mixed, p), mixed)
                 seen |= held
             one = (numbers >> np.uint64(7 - bit)) & np.uint64(1) == 1
