@@ -40,3 +40,8 @@ def day_number(date_col: Column | str) -> Column:
     """Days since 1970-01-01, the integer axis of range windows."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.unix_date(c)
+
+
+def received_late(received_at: Column, date: Column, days: int) -> Column:
+    """Whether an instant lies ``days`` or more after a date's midnight in UTC, whatever the session's time zone."""
+    return F.unix_micros(received_at) >= (F.unix_date(date) + days).cast("bigint") * 86_400_000_000

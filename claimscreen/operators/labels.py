@@ -204,9 +204,9 @@ def provider_peer_outliers(claims: DataFrame, min_peers: int = 3) -> DataFrame:
     """Each provider's mean billed per procedure against the providers billing that procedure.
 
     Per (provider, procedure): claims and mean non-null billed amount.  Per
-    procedure with at least ``min_peers`` providers: the median of those
-    means and their median absolute deviation; ``robust_z`` is
-    ``0.6745 * (mean - median) / MAD`` (null when MAD is 0).  Both steps are
+    procedure: the median of those means and their median absolute deviation;
+    ``robust_z`` is ``0.6745 * (mean - median) / MAD`` (null when MAD is 0, or
+    when fewer than ``min_peers`` providers bill the procedure).  Both steps are
     hash aggregations - the first combines a busy provider's claims map-side,
     the second holds one row per provider for each procedure.
     """
@@ -220,13 +220,13 @@ def provider_peer_outliers(claims: DataFrame, min_peers: int = 3) -> DataFrame:
     medians = per_pair.groupBy("procedure_code").agg(
         F.count(F.lit(1)).alias("peer_providers"),
         F.percentile("mean_billed", F.lit(0.5)).alias("peer_median"))
-    with_median = per_pair.join(medians.where(F.col("peer_providers") >= min_peers), "procedure_code")
+    with_median = per_pair.join(medians, "procedure_code")
     mads = with_median.groupBy("procedure_code").agg(
         F.percentile(F.abs(F.col("mean_billed") - F.col("peer_median")), F.lit(0.5)).alias("peer_mad"))
     return (
         with_median.join(mads, "procedure_code")
-        .withColumn("robust_z", F.when(F.col("peer_mad") > 0, F.lit(0.6745) * (F.col("mean_billed") - F.col("peer_median"))
-                                       / F.col("peer_mad")))
+        .withColumn("robust_z", F.when((F.col("peer_mad") > 0) & (F.col("peer_providers") >= min_peers),
+                                       F.lit(0.6745) * (F.col("mean_billed") - F.col("peer_median")) / F.col("peer_mad")))
         .select("provider_id", "procedure_code", F.col("claims").cast("bigint"), "mean_billed",
                 F.col("peer_providers").cast("bigint"), "peer_median", "peer_mad", "robust_z")
     )

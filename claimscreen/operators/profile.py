@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscreen.functions.dates import service_date
+from claimscreen.functions.dates import received_late, service_date
 
 
 def _missing(df: DataFrame, name: str) -> F.Column:
@@ -83,7 +83,7 @@ def claims_quality_report(raw: DataFrame, late_days: int = 90) -> DataFrame:
     for c in ("billed_amount", "allowed_amount", "paid_amount"):
         m = F.col(c).isNull() | F.isnan(F.col(c))
         amounts_missing = m if amounts_missing is None else (amounts_missing | m)
-    late = F.col("received_at") >= F.to_timestamp(d) + F.make_interval(days=F.lit(late_days))
+    late = received_late(F.col("received_at"), d, late_days)
     row_checks = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(d.isNull()).alias("unreadable_date"),

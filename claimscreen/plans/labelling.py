@@ -210,12 +210,12 @@ pp AS (
 ),
 med AS (
   SELECT procedure_code, count(*) AS peer_providers, quantile_cont(mean_billed, 0.5) AS peer_median
-  FROM pp GROUP BY procedure_code HAVING count(*) >= 3
+  FROM pp GROUP BY procedure_code
 ),
 wm AS (SELECT pp.*, med.peer_providers, med.peer_median FROM pp JOIN med USING (procedure_code)),
 mad AS (SELECT procedure_code, quantile_cont(abs(mean_billed - peer_median), 0.5) AS peer_mad
         FROM wm GROUP BY procedure_code)
 SELECT provider_id, procedure_code, CAST(claims AS BIGINT) AS claims, mean_billed,
        CAST(peer_providers AS BIGINT) AS peer_providers, peer_median, peer_mad,
-       CASE WHEN peer_mad > 0 THEN 0.6745 * (mean_billed - peer_median) / peer_mad END AS robust_z
+       CASE WHEN peer_mad > 0 AND peer_providers >= 3 THEN 0.6745 * (mean_billed - peer_median) / peer_mad END AS robust_z
 FROM wm JOIN mad USING (procedure_code)"""

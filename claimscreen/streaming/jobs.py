@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from claimscreen.config import ScreeningConfig
 from claimscreen.functions import rules as R
 from claimscreen.functions.amounts import nan_to_null
-from claimscreen.functions.dates import service_date
+from claimscreen.functions.dates import received_late, service_date
 from claimscreen.operators import arrival_history as AH
 from claimscreen.operators.current import CLAIM_FIELDS, clean_claims
 from claimscreen.sources import feed as FD
@@ -173,7 +173,7 @@ def _dated(batch: DataFrame) -> DataFrame:
 
 
 def _late(late_days: int):
-    return F.col("received_at") >= F.to_timestamp(F.col("service_date")) + F.make_interval(days=F.lit(late_days))
+    return received_late(F.col("received_at"), F.col("service_date"), late_days)
 
 
 def stream_provider_daily(spark: SparkSession, claims_path: str, root: str | None = None,

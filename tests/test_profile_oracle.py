@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimscreen.functions.dates import received_late
 from claimscreen.plans import profiling as J
 from claimscreen.sources.tables import SchemaError, require_columns, CLAIMS_COLUMNS
 from tests.conftest import assert_same_rows, duck
@@ -51,3 +53,14 @@ def test_dates_read_exactly(spark):
            .select(service_date(F.col("d")).cast("string")).collect()]
     assert got == ["2024-07-15", "2024-07-15", None, None, None, None, None, None,
                    "2024-02-29", None, None, None, None]
+
+
+def test_lateness_counts_from_midnight_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = spark.sql("SELECT timestamp_seconds(s) AS at, DATE'1970-01-02' AS d FROM VALUES (259199), (259200) AS t(s)")
+        late = rows.select(received_late(F.col("at"), F.col("d"), 2).alias("late")).collect()
+        assert [r.late for r in late] == [False, True]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
