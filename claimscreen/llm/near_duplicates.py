@@ -11,11 +11,13 @@ all components of a document are filled, only processes that could still be
 earlier go on, so a long document costs little more than reading it.
 
 Signatures are cut into bands, and documents that share a band are candidates.
-In every round each document is compared, by an exact count of shared shingles,
-with two members of other classes that it shares bands with; verified links merge
-classes, and rounds go on until one finds no link.  So a round costs two
-comparisons per document however large a group is, and no step forms all pairs of a
-group.  Copies are reduced to one row before all this.
+In the first round each document meets the members that stand for its bands, in
+later ones a few members of each band, drawn anew, that belong to other classes.
+Pairs whose signatures hardly agree are ruled out; for a few of the likeliest of the
+rest an exact count of shared shingles decides.  Verified links merge classes, and
+rounds go on until one finds no link.  So a round costs a few exact comparisons per
+document however large a group is, and no step forms all pairs of a group.  Copies are
+reduced to one row before all this.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,12 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
 COMPONENTS = BANDS * BAND_ROWS
+# A pair below the wanted similarity by this much in its signatures is ruled out; that is five standard deviations.
+SIGNATURE_MARGIN = 0.2
+# Members of a band that meet in a round after the first, on average.
+MEETING = 16
+# Exact comparisons that a document asks for in the first round, and in each later one.
+FIRST_PARTNERS, PARTNERS = 2, 12
 # Texts handled together; short texts need many steps, which many texts share.
 GROUP_BYTES = 1 << 21
 NO_WORDS = 0
@@ -93,7 +102,7 @@ def signatures(texts: int, text: np.ndarray, hashes: np.ndarray, weights: np.nda
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bands of every different text, under the hash of its words."""
+    """The bands of every different text and one byte of each signature component, under the hash of its words."""
     for batch in batches:
         for _, _, text, hashes, counts, own in bags(batch["text"]):
             _, first = np.unique(own, return_index=True)
@@ -104,9 +113,12 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = np.arange(0, found.size, BAND_ROWS)
             keys = textbytes.span_hashes(found.ravel(), begin, begin + BAND_ROWS)
             keys = textbytes.mix(keys + np.tile(np.arange(BANDS, dtype=np.uint64), len(found)))
+            marks = (textbytes.mix(found) & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(own[chosen], BANDS).view(np.int64)), pa.array(keys.view(np.int64))],
-                ["copy", "band"])
+                [pa.array(own[chosen].view(np.int64)),
+                 pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys.view(np.int64)),
+                 pa.array([row.tobytes() for row in marks], pa.binary())],
+                ["copy", "bands", "marks"])
 
 
 def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,20 +132,50 @@ def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["copy", *batch.schema.names])
 
 
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Share of signature components in which the two texts of each row agree."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8) for c in ("marks", "other_marks"))
+        agreed = (one == other).reshape(-1, COMPONENTS).mean(axis=1)
+        yield pa.RecordBatch.from_arrays([batch["copy"], batch["other"], pa.array(agreed)], ["copy", "other", "agreed"])
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the 32-bit hashes of its shingles; repeats of a shingle are told apart by their number."""
+    for batch in batches:
+        for first, last, text, hashes, counts, _ in bags(batch["text"]):
+            repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            marked = textbytes.mix(np.repeat(hashes, counts) + repeat.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+            ends = np.cumsum(np.bincount(text, counts, last - first).astype(np.int64))[:-1]
+            sets = [part.tobytes() for part in np.split(marked.astype(np.uint32), ends)]
+            yield pa.RecordBatch.from_arrays([batch["copy"].slice(first, last - first), pa.array(sets, pa.binary())],
+                                             ["copy", "shingles"])
+
+
+def similarities(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of each shingle set and the other one in its place."""
+    sizes = [pc.binary_length(side).to_numpy(zero_copy_only=False).astype(np.int64) // 4 for side in (ones, others)]
+    begins = np.flatnonzero(np.diff(np.cumsum(sum(sizes)) * 4 // GROUP_BYTES, prepend=-1))
+    out = np.zeros(len(ones))
+    for begin, end in zip(begins, np.append(begins[1:], len(ones)), strict=True):
+        keys = []
+        for side, size in zip((ones, others), sizes, strict=True):
+            pair = np.repeat(np.arange(end - begin, dtype=np.uint64), size[begin:end])
+            hashes = textbytes.flatten(side.slice(begin, end - begin))[0].view(np.uint32)
+            keys.append(pair << np.uint64(32) | hashes)
+        keys = np.sort(np.concatenate(keys))
+        # Each side has a hash once, so a shingle of both stands twice in a row.
+        twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(32)
+        both = np.bincount(twice.astype(np.int64), minlength=end - begin)
+        out[begin:end] = both / np.maximum(1, sum(size[begin:end] for size in sizes) - both)
+    return out
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of the pair of texts in each row."""
+    """Replace the two shingle sets of each row by their similarity."""
     for batch in batches:
-        out = np.zeros(len(batch))
-        for i in range(len(batch)):
-            pair = pa.concat_arrays([batch["text"].slice(i, 1), batch["other_text"].slice(i, 1)])
-            parts = [(f + t, h, c) for f, _, t, h, c, _ in bags(pair)]
-            text, hashes, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
-            a, b = hashes[text == 0], hashes[text == 1]
-            _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            both = np.minimum(counts[text == 0][at_a], counts[text == 1][at_b]).sum()
-            out[i] = both / max(1, counts.sum() - both)
-        kept = ["a", "b", "label_a", "label_b"]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(out)], [*kept, "similarity"])
+        found = similarities(batch["shingles"], batch["other_shingles"])
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found)], ["a", "b", "similarity"])
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -161,27 +203,40 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _partners(members: DataFrame, order: Column) -> DataFrame:
-    """Pairs to compare: members of bands that hold several classes, with members of another class.
+def _central_members(members: DataFrame) -> DataFrame:
+    """Each member with those that stand for its bands: (copy, other), of different classes.
 
-    Two members of different classes stand for a band: the first one in
-    ``order``, and the first of another class than that.  A member may meet one
-    of them in each of its bands; it is paired with the two that it meets most
-    often, which are the likeliest to be alike.
+    Two members of different classes stand for a band: the one with the most
+    company, and the first of another class than that.  What a group's texts were
+    made from links most of them.
     """
-    ranked = F.struct(order.alias("order"), "copy", "label")
-    first = stored(members.groupBy("band").agg(F.min(ranked).alias("first")))
+    ranked = F.struct((-F.col("central")).alias("order"), "copy", "label")
+    first = members.groupBy("band").agg(F.min(ranked).alias("first"))
     others = members.join(first, "band").where(F.col("label") != F.col("first.label"))
-    both = stored(others.groupBy("band", "first").agg(F.min(ranked).alias("second")))
-    other = F.when(F.col("label") == F.col("first.label"), F.col("second")).otherwise(F.col("first"))
-    met = (members.join(both, "band").select("copy", "label", other.alias("other"))
-           .groupBy("copy", "label", "other").agg(F.count("*").alias("bands")))
-    best = F.row_number().over(Window.partitionBy("copy").orderBy(F.desc("bands"), "other"))
-    one, two = F.struct("copy", "label"), F.struct("other.copy", "other.label")
-    return (met.withColumn("best", best).where("best <= 2")
-            .select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct()
-            .select(F.col("one.copy").alias("a"), F.col("two.copy").alias("b"),
-                    F.col("one.label").alias("label_a"), F.col("two.label").alias("label_b")))
+    both = others.groupBy("band").agg(F.first("first").alias("first"), F.min(ranked).alias("second"))
+    other = F.when(F.col("label") == F.col("first.label"), F.col("second.copy")).otherwise(F.col("first.copy"))
+    return members.join(both, "band").select("copy", other.alias("other")).distinct()
+
+
+def _drawn_members(members: DataFrame, number: int) -> DataFrame:
+    """Members of different classes that draw the same part of a band in this round: (copy, other), both ways."""
+    mixed = (members.groupBy("band").agg(F.count("*").alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
+             .where("least < most").select("band", "size"))
+    part = F.pmod(F.xxhash64(F.lit(number), "band", "copy"), F.ceil(F.col("size") / MEETING))
+    parts = (members.join(mixed, "band").groupBy("band", part.alias("part"))
+             .agg(F.collect_list(F.struct("copy", "label")).alias("met"), F.min("label").alias("least"), F.max("label").alias("most"))
+             .where("least < most"))
+    return (parts.select("met", F.explode("met").alias("one")).select("one", F.explode("met").alias("other"))
+            .where("one.label != other.label").select(F.col("one.copy").alias("copy"), F.col("other.copy").alias("other")).distinct())
+
+
+def _likeliest(met: DataFrame, marks: DataFrame, least: float, partners: int) -> DataFrame:
+    """Pairs (a, b) to compare: each copy with the partners whose signatures agree most with its own."""
+    agreed = (met.join(marks, "copy").join(marks.select(F.col("copy").alias("other"), F.col("marks").alias("other_marks")), "other")
+              .mapInArrow(_agreement, "copy bigint, other bigint, agreed double").where(F.col("agreed") >= least))
+    best = F.row_number().over(Window.partitionBy("copy").orderBy(F.desc("agreed"), "other"))
+    return (agreed.withColumn("best", best).where(F.col("best") <= partners)
+            .select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct())
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -196,42 +251,45 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     Texts with the same words in the same order are copies of one text.  Null
     texts and texts without words are alike to nothing, so each is a class of its
     own.  A pair at the similarity of 0.8 shares no band, and is missed unless other
-    documents link it, with a probability of about 3 in a million.
+    documents link it, with a probability of about 3 in a million; its signatures rule it
+    out with one of about 5 in a million.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text").mapInArrow(_word_keys, f"copy bigint, doc_id {id_type}, text string")
-    bands = stored(documents.select("text").mapInArrow(_band_keys, "copy bigint, band bigint"))
+    signed = stored(documents.select("text").mapInArrow(_band_keys, "copy bigint, bands array<bigint>, marks binary"))
+    bands = signed.select("copy", F.explode("bands").alias("band"))
     several = bands.groupBy("band").agg(F.min("copy").alias("least"), F.max("copy").alias("most")).where("least < most")
     candidates = stored(bands.join(several, "band", "left_semi").distinct())
     wanted = candidates.select("copy").distinct()
-    sources = stored(texts.groupBy("copy").agg(F.first("text").alias("text")).join(wanted, "copy", "left_semi"))
+    marks = stored(signed.join(wanted, "copy", "left_semi").groupBy("copy").agg(F.max("marks").alias("marks")))
+    sources = stored(texts.groupBy("copy").agg(F.first("text").alias("text")).join(wanted, "copy", "left_semi")
+                     .mapInArrow(_shingle_sets, "copy bigint, shingles binary"))
     sizes = candidates.groupBy("band").agg(F.count("*").alias("size"))
     central = candidates.join(sizes, "band").groupBy("copy").agg(F.sum("size").alias("central"))
-    members = stored(candidates.join(central, "copy").withColumn("label", F.col("copy")))
-    tested, number = None, 0
+    members = stored(candidates.join(central, "copy"))
+    met = _central_members(members.withColumn("label", F.col("copy")))
+    labels = links = tested = None
+    number = 0
     while True:
-        # The members with the most company first: what a group's texts were made from links most of them.
-        order = F.xxhash64(F.lit(number), "copy") if number else -F.col("central")
-        pairs = _partners(members, order)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = _likeliest(met, marks, similarity - SIGNATURE_MARGIN, PARTNERS if number else FIRST_PARTNERS)
         compared = stored(
             pairs.join(sources.withColumnRenamed("copy", "a"), "a")
-            .join(sources.select(F.col("copy").alias("b"), F.col("text").alias("other_text")), "b")
-            .mapInArrow(_compared, "a bigint, b bigint, label_a bigint, label_b bigint, similarity double"))
-        found = compared.where(F.col("similarity") >= similarity)
+            .join(sources.select(F.col("copy").alias("b"), F.col("shingles").alias("other_shingles")), "b")
+            .mapInArrow(_compared, "a bigint, b bigint, similarity double"))
+        found = compared.where(F.col("similarity") >= similarity).select("a", "b")
         if found.isEmpty():
             break
         number += 1
-        failed = compared.where(F.col("similarity") < similarity).select("a", "b")
-        tested = failed if tested is None else tested.union(failed)
-        merged = connected(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        members = stored(members.join(merged.select(F.col("a").alias("label"), F.col("label").alias("new")), "label", "left")
-                         .select("copy", "band", "central", F.coalesce("new", "label").alias("label")))
+        both_ways = compared.select(F.col("a").alias("copy"), F.col("b").alias("other")).union(compared.select("b", "a"))
+        tested = both_ways if tested is None else tested.union(both_ways)
+        links = found if links is None else links.union(found)
+        labels = connected(links).select(F.col("a").alias("copy"), "label")
+        labelled = members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
+        met = _drawn_members(labelled, number).join(tested, ["copy", "other"], "left_anti")
     copies = stored(texts.select("doc_id", F.when(F.col("copy") != NO_WORDS, F.col("copy")).alias("copy")))
-    label = members.select("copy", "label").distinct()
-    sizes = (copies.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-             .join(label, "copy", "left").withColumn("label", F.coalesce("label", "copy")))
+    sizes = copies.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    sizes = (sizes.withColumn("label", F.col("copy")) if labels is None else
+             sizes.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy")))
     classes = sizes.groupBy("label").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
     known = stored(sizes.select("copy", "label").join(classes, "label").drop("label"))
     return copies.join(known, "copy", "left").select(
