@@ -252,7 +252,7 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     texts and texts without words are alike to nothing, so each is a class of its
     own.  A pair at the similarity of 0.8 shares no band, and is missed unless other
     documents link it, with a probability of about 3 in a million; its signatures rule it
-    out with one of about 5 in a million.
+    out with one of at most 3 in a million.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text").mapInArrow(_word_keys, f"copy bigint, doc_id {id_type}, text string")
