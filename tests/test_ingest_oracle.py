@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimscreen.config import FEED_HEADER
 from claimscreen.plans import ingest as J
@@ -65,8 +66,13 @@ def test_hand_lines(spark):
     assert kept["date_of_service"] == dt.date(2024, 1, 5)
 
 
+def test_one_final_carriage_return_goes(spark):
+    # Made-up line with two carriage returns at its end.
+    line = spark.createDataFrame([("a,b\r\r",)], "line string").select(FD._strip_final_cr(F.col("line"))).first()[0]
+    assert line == "a,b\r"
+
+
 def test_quoted_fields(spark):
-    from pyspark.sql import functions as F
     df = spark.createDataFrame([('a,"b,c","say ""hi""",,NA',)], "t string")
     got = df.select(FD.split_fields(F.col("t")).alias("f")).first()["f"]
     assert got == ["a", "b,c", 'say "hi"', None, None]
