@@ -11,13 +11,14 @@ all components of a document are filled, only processes that could still be
 earlier go on, so a long document costs little more than reading it.
 
 Signatures are cut into bands, and documents that share a band are candidates.
-In the first round each document meets the members that stand for its bands, in
-later ones a few members of each band, drawn anew, that belong to other classes.
-Pairs whose signatures hardly agree are ruled out; for a few of the likeliest of the
-rest an exact count of shared shingles decides.  Verified links merge classes, and
-rounds go on until one finds no link.  So a round costs a few exact comparisons per
-document however large a group is, and no step forms all pairs of a group.  Copies are
-reduced to one row before all this.
+A quick round merges most classes: each document meets the members that stand for its
+bands, and for the likeliest of them an exact count of shared shingles decides.
+
+A join then finds every link that is left between classes.  Shingles are put in
+order, rarest first.  Two documents that are similar enough share one of the first
+shingles of both, at a place that leaves enough others to share, so only pairs that
+meet there are compared.  Texts made from one template share its common shingles,
+which come last, and hardly meet.  Copies are reduced to one row before all this.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ BAND_ROWS = 4
 COMPONENTS = BANDS * BAND_ROWS
 # A pair below the wanted similarity by this much in its signatures is ruled out; that is five standard deviations.
 SIGNATURE_MARGIN = 0.2
-# Members of a band that meet in a round after the first, on average.
-MEETING = 16
-# Exact comparisons that a document asks for in the first round, and in each later one.
-FIRST_PARTNERS, PARTNERS = 2, 12
+# Exact comparisons that a document asks for in the quick round.
+PARTNERS = 2
+# Documents with one shingle that a task holds together; more are spread over several.
+SPREAD = 2_000
 # Texts handled together; short texts need many steps, which many texts share.
 GROUP_BYTES = 1 << 21
 NO_WORDS = 0
@@ -171,6 +172,21 @@ def similarities(ones: pa.Array, others: pa.Array) -> np.ndarray:
     return out
 
 
+def _listed_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every shingle of a set, with the size of the set."""
+    for batch in batches:
+        size = pc.binary_length(batch["shingles"]).to_numpy(zero_copy_only=False) // 4
+        begins = np.flatnonzero(np.diff(np.cumsum(size.astype(np.int64)) * 4 // GROUP_BYTES, prepend=-1))
+        for begin, end in zip(begins, np.append(begins[1:], len(batch)), strict=True):
+            part = batch.slice(begin, end - begin)
+            rows = np.repeat(np.arange(end - begin), size[begin:end])
+            yield pa.RecordBatch.from_arrays(
+                [part["copy"].take(pa.array(rows)), part["label"].take(pa.array(rows)),
+                 pa.array(size[begin:end][rows].astype(np.int32)),
+                 pa.array(textbytes.flatten(part["shingles"])[0].view(np.int32))],
+                ["copy", "label", "size", "shingle"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the two shingle sets of each row by their similarity."""
     for batch in batches:
@@ -218,27 +234,53 @@ def _central_members(members: DataFrame) -> DataFrame:
     return members.join(both, "band").select("copy", other.alias("other")).distinct()
 
 
-def _drawn_members(members: DataFrame, number: int) -> DataFrame:
-    """Members of different classes that draw the same part of a band in this round: (copy, other), both ways."""
-    mixed = (members.groupBy("band").agg(F.count("*").alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
-             .where("least < most").select("band", "size"))
-    part = F.pmod(F.xxhash64(F.lit(number), "band", "copy"), F.ceil(F.col("size") / MEETING))
-    parts = (members.join(mixed, "band").groupBy("band", part.alias("part"))
-             .agg(F.collect_list(F.struct("copy", "label")).alias("met"), F.min("label").alias("least"), F.max("label").alias("most"))
-             .where("least < most"))
-    return (parts.select("met", F.explode("met").alias("one")).select("one", F.explode("met").alias("other"))
-            .where("one.label != other.label").select(F.col("one.copy").alias("copy"), F.col("other.copy").alias("other")).distinct())
-
+def possible_links(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can reach the similarity, from (copy, label, shingles).
 
-def _likeliest(met: DataFrame, marks: DataFrame, least: float, partners: int) -> DataFrame:
+    Sets of sizes m and n that are similar enough share at least
+    s / (1 + s) * (m + n) shingles.  So the first one they share, in an order that
+    holds for all sets, has as many places from it to the end of either set.  Of the
+    documents with a shingle, those of its most frequent class only meet the others.
+    """
+    listed = stored(sets.mapInArrow(_listed_shingles, "copy bigint, label bigint, size int, shingle int"))
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("copy")
+    # Shingles of one set only come first, and no other set meets them.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")) - 1
+    first = stored(listed.join(shared, "shingle").withColumn("place", place)
+                   .where(F.col("place") <= F.col("size") * (1 - similarity) + 1e-6)
+                   .select("shingle", "copy", "label", "size", (F.col("size") - F.col("place")).alias("left")))
+    mixed = (first.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+             .where("classes > 1").select("shingle", "main", F.ceil(F.col("n") / SPREAD).alias("parts")))
+    first = stored(first.join(mixed, "shingle"))
+    ones = (first.where("label != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+            .select("shingle", "part", "copy", "label", "size", "left"))
+    others = first.select("shingle", F.pmod(F.xxhash64("copy"), "parts").alias("part"), F.col("copy").alias("other"),
+                          F.col("label").alias("other_label"), F.col("size").alias("other_size"), F.col("left").alias("other_left"))
+    enough = (F.least("left", "other_left") * (1 + similarity) + 1e-6 >= (F.col("size") + F.col("other_size")) * similarity)
+    met = ones.join(others, (ones["shingle"] == others["shingle"]) & (ones["part"] == others["part"])
+                    & (F.col("label") != F.col("other_label")) & enough)
+    return met.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct()
+
+
+def _likeliest(met: DataFrame, marks: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) to compare: each copy with the partners whose signatures agree most with its own."""
     agreed = (met.join(marks, "copy").join(marks.select(F.col("copy").alias("other"), F.col("marks").alias("other_marks")), "other")
               .mapInArrow(_agreement, "copy bigint, other bigint, agreed double").where(F.col("agreed") >= least))
     best = F.row_number().over(Window.partitionBy("copy").orderBy(F.desc("agreed"), "other"))
-    return (agreed.withColumn("best", best).where(F.col("best") <= partners)
+    return (agreed.withColumn("best", best).where(F.col("best") <= PARTNERS)
             .select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct())
 
 
+def _similar(pairs: DataFrame, sources: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets have at least the similarity."""
+    compared = (pairs.join(sources.withColumnRenamed("copy", "a"), "a")
+                .join(sources.select(F.col("copy").alias("b"), F.col("shingles").alias("other_shingles")), "b")
+                .mapInArrow(_compared, "a bigint, b bigint, similarity double"))
+    return stored(compared.where(F.col("similarity") >= similarity).select("a", "b"))
+
+
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Assign near-duplicate documents to classes.
 
@@ -250,9 +292,9 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
 
     Texts with the same words in the same order are copies of one text.  Null
     texts and texts without words are alike to nothing, so each is a class of its
-    own.  A pair at the similarity of 0.8 shares no band, and is missed unless other
-    documents link it, with a probability of about 3 in a million; its signatures rule it
-    out with one of at most 3 in a million.
+    own.  Documents that share a band with another class are compared with all that can be
+    similar enough.  A pair at the similarity of 0.8 shares no band, and can be missed unless
+    other documents link it, with a probability of about 3 in a million.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text").mapInArrow(_word_keys, f"copy bigint, doc_id {id_type}, text string")
@@ -268,28 +310,16 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     central = candidates.join(sizes, "band").groupBy("copy").agg(F.sum("size").alias("central"))
     members = stored(candidates.join(central, "copy"))
     met = _central_members(members.withColumn("label", F.col("copy")))
-    labels = links = tested = None
-    number = 0
-    while True:
-        pairs = _likeliest(met, marks, similarity - SIGNATURE_MARGIN, PARTNERS if number else FIRST_PARTNERS)
-        compared = stored(
-            pairs.join(sources.withColumnRenamed("copy", "a"), "a")
-            .join(sources.select(F.col("copy").alias("b"), F.col("shingles").alias("other_shingles")), "b")
-            .mapInArrow(_compared, "a bigint, b bigint, similarity double"))
-        found = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        if found.isEmpty():
-            break
-        number += 1
-        both_ways = compared.select(F.col("a").alias("copy"), F.col("b").alias("other")).union(compared.select("b", "a"))
-        tested = both_ways if tested is None else tested.union(both_ways)
-        links = found if links is None else links.union(found)
-        labels = connected(links).select(F.col("a").alias("copy"), "label")
-        labelled = members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
-        met = _drawn_members(labelled, number).join(tested, ["copy", "other"], "left_anti")
+    links = _similar(_likeliest(met, marks, similarity - SIGNATURE_MARGIN), sources, similarity)
+    labels = connected(links).select(F.col("a").alias("copy"), "label")
+    labelled = stored(members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy")))
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    apart = labelled.join(mixed, "band", "left_semi").select("copy", "label").distinct()
+    links = links.union(_similar(possible_links(sources.join(apart, "copy"), similarity), sources, similarity))
+    labels = connected(links).select(F.col("a").alias("copy"), "label")
     copies = stored(texts.select("doc_id", F.when(F.col("copy") != NO_WORDS, F.col("copy")).alias("copy")))
     sizes = copies.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    sizes = (sizes.withColumn("label", F.col("copy")) if labels is None else
-             sizes.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy")))
+    sizes = sizes.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
     classes = sizes.groupBy("label").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
     known = stored(sizes.select("copy", "label").join(classes, "label").drop("label"))
     return copies.join(known, "copy", "left").select(

@@ -53,6 +53,30 @@ def test_classes_match_all_pairs(spark):
     assert N.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_all_links_in_a_large_group_are_found(spark):
+    """Texts from one template, few of which are similar enough to each other."""
+    r = random.Random(8)
+    template = [f"w{k}" for k in range(130)]
+    kept = np.ones((400, len(template) - 4), int)
+    texts = []
+    for i in range(len(kept)):
+        words = list(template)
+        for k in r.sample(range(4, len(template) - 4), 2):
+            words[k] = f"new{i}x{k}"
+            kept[i, k - 4:k + 1] = 0
+        texts.append(" ".join(words))
+    shared = kept @ kept.T
+    linked = shared / (2 * kept.shape[1] - shared) >= 0.8
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(texts))
+    for _ in texts:
+        label = np.where(linked, label, len(texts)).min(axis=1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in N.duplicate_classes(docs).collect()}
+    assert 1 < len(set(label)) < len(texts)
+    assert got == dict(enumerate(label.tolist()))
+
+
 def test_signatures_estimate_weighted_similarity():
     r = random.Random(5)
     wanted, agreed = [], []
