@@ -68,7 +68,7 @@ def test_hand_lines(spark):
 
 def test_one_final_carriage_return_goes(spark):
     # Made-up line with two carriage returns at its end.
-    line = spark.createDataFrame([("a,b\r\r",)], "line string").select(FD._strip_final_cr(F.col("line"))).first()[0]
+    line = spark.createDataFrame([("a,b\r\r",)], "line string").select(FD.strip_final_cr(F.col("line"))).first()[0]
     assert line == "a,b\r"
 
 
