@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from claimscreen.config import ScreeningConfig
 from claimscreen.operators import encoding as E
+from claimscreen.operators import explanations as X
 from claimscreen.operators import metrics as M
 from claimscreen.operators import neighbors as N
 from claimscreen.operators import review as RV
@@ -134,6 +136,13 @@ class ScreeningRun:
     def importances(self) -> DataFrame:
         return TR.feature_importances(self.spark, self.model(), self.spec().names)
 
+    def explanations(self) -> DataFrame:
+        """What each feature adds to the score of every test claim at or above the threshold."""
+        threshold = self.threshold().first()["threshold"]
+        flagged = self.test_scores().where(F.col("probability") >= threshold).select("claim_id", "probability")
+        leaves = X.model_leaves(self.spark, self.model(), self.ws.path(f"explained_model-{uuid.uuid4().hex[:12]}"))
+        return X.explain_claims(self.test_vectors().join(flagged, "claim_id"), leaves, self.spec().names)
+
     # -- grid search with oversampling inside each fold ------------------------
     def fold_training(self, fold: int) -> tuple[DataFrame, float]:
         """Oversampled rows of the other folds and their fraud weight."""
@@ -306,6 +315,11 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.top_features(_run(spark, tables_dir).importances(), 20)
 
 
+def flagged_claim_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the fraud score of every flagged test claim."""
+    return _run(spark, tables_dir).explanations()
+
+
 def heldout_metrics(scored: DataFrame) -> DataFrame:
     """AUC, average precision, default-cut and best-threshold metrics of one set of scores."""
     auc = M.roc_auc(scored, by=[])
