@@ -192,6 +192,30 @@ def best_f1_threshold(scored: DataFrame, by: Sequence[str] = ("model_version",))
     return curve.groupBy(*by).agg(best.alias("_b")).select(*by, "_b.*")
 
 
+def score_drift(scores: DataFrame) -> DataFrame:
+    """Per model version and month of scoring: claims above the version's best-F1 threshold, and the fraud rate.
+
+    A claim counts once in each month in which it was scored, by its latest score
+    there.  Months follow UTC whatever the session's time zone.  Without an
+    investigated claim a version has no threshold, and its flagged counts are null.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("scored_at") / 86_400_000_000).cast("int"))
+    monthly = (
+        scores.withColumn("month", F.trunc(day, "month")).groupBy("model_version", "month", "claim_id")
+        .agg(F.max_by(F.struct("probability", "label"), F.struct("scored_at", "score_id")).alias("s"))
+        .select("model_version", "month", "s.*")
+    )
+    thresholds = best_f1_threshold(labelled_scores(scores)).select("model_version", "threshold")
+    counts = monthly.join(thresholds, "model_version", "left").groupBy("model_version", "month", "threshold").agg(
+        F.count(F.lit(1)).alias("scored_claims"),
+        F.sum((F.col("probability") >= F.col("threshold")).cast("bigint")).alias("flagged_claims"),
+        F.count("label").alias("investigated_claims"), F.count_if(F.col("label") == 1).alias("fraud_claims"))
+    return counts.select(
+        "model_version", "month", "threshold", "scored_claims", "flagged_claims",
+        (F.col("flagged_claims") / F.col("scored_claims")).alias("flagged_share"), "investigated_claims", "fraud_claims",
+        F.try_divide(F.col("fraud_claims").cast("double"), F.col("investigated_claims").cast("double")).alias("fraud_rate"))
+
+
 def evaluate_at_threshold(scored: DataFrame, thresholds: DataFrame,
                           by: Sequence[str] = ("model_version",)) -> DataFrame:
     """Confusion counts and fraud-class metrics at each group's threshold (inclusive)."""

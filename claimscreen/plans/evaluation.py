@@ -49,6 +49,11 @@ def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.best_f1_threshold(_scored(spark, tables_dir))
 
 
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged share and fraud rate per model version and month, to see when a threshold stops fitting."""
+    return M.score_drift(read_scores(spark, tables_dir))
+
+
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average precision per model version."""
     return M.average_precision(_scored(spark, tables_dir))
@@ -180,6 +185,21 @@ SELECT model_version, threshold, tp, fp, precision, recall FROM curve2"""
 
 BEST_F1_THRESHOLD_SQL = "WITH " + SCORED_CTE + " SELECT * FROM best"
 
+SCORE_DRIFT_SQL = "WITH " + SCORED_CTE + """,
+monthly AS (
+  SELECT * FROM (
+    SELECT *, CAST(date_trunc('month', scored_at) AS DATE) AS month,
+           row_number() OVER (PARTITION BY model_version, date_trunc('month', scored_at), claim_id
+                              ORDER BY scored_at DESC, score_id DESC) AS place
+    FROM claim_scores) WHERE place = 1
+)
+SELECT model_version, month, threshold, count(*) AS scored_claims,
+       CAST(sum(CAST(m.probability >= threshold AS INTEGER)) AS BIGINT) AS flagged_claims,
+       sum(CAST(m.probability >= threshold AS INTEGER)) / count(*) AS flagged_share, count(label) AS investigated_claims,
+       count(*) FILTER (WHERE label = 1) AS fraud_claims,
+       count(*) FILTER (WHERE label = 1) / nullif(count(label), 0) AS fraud_rate
+FROM monthly m LEFT JOIN best USING (model_version) GROUP BY model_version, month, threshold"""
+
 AVERAGE_PRECISION_SQL = "WITH " + SCORED_CTE + """
 SELECT model_version, CASE WHEN max(positives) > 0 THEN sum(pos / positives * precision) END AS average_precision
 FROM curve2 GROUP BY model_version"""

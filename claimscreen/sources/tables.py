@@ -49,6 +49,8 @@ FEED_LINES_COLUMNS = (
 )
 FEED_LINES_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_LINES_COLUMNS])
 
+PROVIDERS_COLUMNS = (("provider_id", T.LongType()), ("specialty", T.StringType()), ("region", T.StringType()))
+
 
 class SchemaError(ValueError):
     """A required column is missing or has another type."""
@@ -92,3 +94,8 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of CSV submission files, checked against their schema."""
     return require_columns(read_table(spark, tables_dir, "claim_feed_lines"), FEED_LINES_COLUMNS,
                            "claim_feed_lines")
+
+
+def read_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reference list of providers, checked against its schema."""
+    return require_columns(read_table(spark, tables_dir, "providers"), PROVIDERS_COLUMNS, "providers")

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("claims", "claim_scores", "claim_feed_lines")
+TABLES = ("claims", "claim_scores", "claim_feed_lines", "providers")
 
 
 def data_root() -> str:
