@@ -51,6 +51,14 @@ def ratio_features(claims: DataFrame, eps: float = _CFG.ratio_eps) -> DataFrame:
     })
 
 
+def known_features(claims: DataFrame, cfg: ScreeningConfig = _CFG) -> DataFrame:
+    """Add the features that later claims never change: interactions, ratios and the three history features."""
+    out = ratio_features(interaction_features(claims), cfg.ratio_eps)
+    out = H.patient_provider_claims(out, cfg.pair_history_days)
+    out = H.days_since_last_claim(out)
+    return H.provider_claims(out, cfg.provider_history_days)
+
+
 def claim_features(labelled: DataFrame, cfg: ScreeningConfig = _CFG, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per labelled claim with the label and the model's numeric features.
 
@@ -61,10 +69,4 @@ def claim_features(labelled: DataFrame, cfg: ScreeningConfig = _CFG, carry: tupl
         "claim_id", "is_fraud", "patient_id", "provider_id", "date_of_service", "procedure_code",
         "billed_amount", "allowed_amount", "paid_amount", "reason_code", "outcome", *carry,
     )
-    out = interaction_features(narrow)
-    out = ratio_features(out, cfg.ratio_eps)
-    out = H.patient_provider_claims(out, cfg.pair_history_days)
-    out = H.days_since_last_claim(out)
-    out = H.provider_claims(out, cfg.provider_history_days)
-    out = H.provider_procedure_deviation(out)
-    return out.select(*FEATURE_COLUMNS, *carry)
+    return H.provider_procedure_deviation(known_features(narrow, cfg)).select(*FEATURE_COLUMNS, *carry)

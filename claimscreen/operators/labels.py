@@ -60,15 +60,18 @@ def high_cost_procedures(claims: DataFrame, fraction: float = _CFG.high_cost_fra
     ``1 / fraction`` codes the list is empty, which switches rule 3 off.  The
     ranking runs over the per-code aggregate, one row per code.
     """
-    means = procedure_mean_billed(claims).where(F.col("mean_billed").isNotNull())
-    slots = distinct_procedure_count(claims, fraction).select("high_cost_slots")
-    ranked = means.withColumn(
+    return top_procedures(procedure_mean_billed(claims), distinct_procedure_count(claims, fraction))
+
+
+def top_procedures(means: DataFrame, slots: DataFrame) -> DataFrame:
+    """The codes of ``means`` with the highest mean_billed, as many as the one row of ``slots`` allows."""
+    ranked = means.where(F.col("mean_billed").isNotNull()).withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.desc("mean_billed"), F.asc("procedure_code"))),
     )
     # One-row frame: broadcasting it is always safe.
     return (
-        ranked.join(F.broadcast(slots), F.col("rank") <= F.col("high_cost_slots"), "inner")
+        ranked.join(F.broadcast(slots.select("high_cost_slots")), F.col("rank") <= F.col("high_cost_slots"), "inner")
         .select(F.col("rank").cast("int"), "procedure_code", "mean_billed")
     )
 

@@ -14,6 +14,7 @@ sizes and modification times), so changed inputs start a fresh run.
 from __future__ import annotations
 
 import hashlib
+import importlib.resources
 import uuid
 from collections.abc import Callable
 
@@ -22,8 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscreen.session import work_root
 
 
-# Change it when a stage computes something else, so that results of earlier code are not reused.
-STAGE_VERSION = "2"
+def code_version() -> str:
+    """Hash of the package's source files, so that results of earlier code are never reused."""
+    digest = hashlib.sha256()
+    folders = [importlib.resources.files("claimscreen")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+STAGE_VERSION = code_version()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
