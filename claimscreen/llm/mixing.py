@@ -112,6 +112,26 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), max_re
     )
 
 
+def mixed_documents(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3,
+                    seed: int = 20) -> DataFrame:
+    """The documents of the mix with all their columns and how much the mix holds of each.
+
+    Adds ``mix_words`` (words taken, repeats counted), ``mix_copies`` (how often the
+    whole text is taken) and ``mix_part`` (the words taken beyond that, as they
+    stand in the text, or null).  Documents outside the mix are left out.  Rows that
+    repeat a doc_id all get the largest share of one of them; rows without a
+    doc_id share theirs in the same way.
+    """
+    taken = mix_sources(documents, weights, max_repeats, seed).where("taken > 0").groupBy(
+        F.col("doc_id").alias("mix_id")).agg(F.max_by(F.struct("taken", "size"), "taken").alias("mix"))
+    words = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    rest = F.col("mix.taken") % F.col("mix.size")
+    return documents.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_id"))).select(
+        *documents.columns, F.col("mix.taken").alias("mix_words"),
+        F.floor(F.col("mix.taken") / F.col("mix.size")).cast("int").alias("mix_copies"),
+        F.when(rest > 0, F.array_join(F.slice(words, F.lit(1), rest.cast("int")), "")).alias("mix_part"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a training mix takes from each document when sources weigh 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, tables_dir, "documents")).drop("source")

@@ -48,7 +48,7 @@ PARTNERS = 2
 # Documents with one shingle that a task holds together; more are spread over several.
 SPREAD = 2_000
 # Texts handled together; short texts need many steps, which many texts share.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 18
 NO_WORDS = 0
 
 

@@ -11,8 +11,11 @@ For scoring, embeddings and filters are multiplied once into one small table
 per filter position, so a text costs a few table lookups per word however long
 it is.
 
-The decision threshold is calibrated per language on labelled texts kept out
-of the fit.  The language chooses only the threshold; it is no input of the
+The fit starts from how words are spread over toxic and clean texts, so that words
+that are rare in a long text are looked for at once, in small languages too.
+
+The decision threshold is calibrated per language on all labelled texts that the
+fit hasn't seen.  The language chooses only the threshold; it is no input of the
 score.
 """
 
@@ -22,7 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +37,13 @@ STEM_BYTES = 5
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EMBEDDING = 8
-# At most this many labelled texts train the network; longer texts than this many words are left to scoring.
+# At most this many labelled texts train the network, and no further text once they hold this many characters.
 TRAINING_TEXTS = 8_000
-TRAINING_WORDS = 20_000
+TRAINING_CHARACTERS = 64_000_000
 EPOCHS = 5
 DECISION = 0.7
+# Steps of the score between which thresholds are chosen.
+STEPS = 1_000
 
 
 def word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -125,6 +130,17 @@ class _Adam:
             a -= scale * m / (np.sqrt(v) + 1e-8)
 
 
+def label_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
+    """Per bucket, half the log-odds by which its texts are toxic more often than all texts."""
+    found = np.zeros((2, (1 << HASH_BITS) + 1))
+    for words, label in zip(texts, labels, strict=True):
+        found[int(label), np.unique(words)] += 1
+    rate = (found[1] + 5 * share) / (found.sum(axis=0) + 5)  # a word of few texts says little
+    evidence = np.log(rate / (1 - rate) * (1 - share) / share) / 2
+    evidence[-1] = 0
+    return evidence
+
+
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, seed: int = 5,
           batch: int = 64) -> ToxicityModel:
     """Fit the network to texts given as word buckets, by back-propagation in mini-batches.
@@ -138,8 +154,11 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS,
     filters = {w: random.normal(0, 0.3, (w, EMBEDDING, FILTERS)).astype(np.float32) for w in WIDTHS}
     count = FILTERS * len(WIDTHS)
     biases = np.zeros(count, np.float32)
-    output = random.normal(0, 0.3, count).astype(np.float32)
+    output = np.abs(random.normal(0, 0.3, count)).astype(np.float32)
     share = min(max(float(np.mean(labels)) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
+    embeddings[:, 0] = label_evidence(texts, labels, share)
+    for weights in filters.values():
+        weights[:, 0] = np.abs(weights[:, 0])
     intercept = np.array([np.log(share / (1 - share))], np.float32)
     adam = _Adam([*filters.values(), biases, output, intercept], 0.01)
     seen = np.full(len(embeddings), 1e-6, np.float32)  # squared gradients so far, for the embeddings' step sizes
@@ -185,49 +204,57 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS,
     return ToxicityModel(embeddings, filters, biases, output, float(intercept[0]))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """The cut with the highest F1, halfway to the next score below; the default without both classes."""
-    if not 0 < labels.sum() < len(labels):
-        return default
-    order = np.argsort(-scores, kind="stable")
-    found = np.cumsum(labels[order])
-    f1 = 2 * found / (np.arange(1, len(order) + 1) + labels.sum())
-    last_of_tie = np.append(scores[order][1:] != scores[order][:-1], True)
-    best = int(np.argmax(np.where(last_of_tie, f1, -1)))
-    below = scores[order][best + 1] if best + 1 < len(order) else 0.0
-    return float((scores[order][best] + below) / 2)
+def best_threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The cut with the highest F1, from the number of toxic and of clean texts in each step of the score."""
+    found, wrong = (np.cumsum(side[::-1])[::-1] for side in (toxic, clean))
+    return int(np.argmax(2 * found / np.maximum(found + wrong + toxic.sum(), 1e-9))) / STEPS
+
+
+def calibrate(model: ToxicityModel, counts: dict[str | None, np.ndarray]) -> None:
+    """Set the thresholds from the toxic and clean texts in each step of the score, by language.
+
+    Before any text is seen, a few imagined ones put the cut at the usual decision.
+    A language adds its own texts to those of all languages, which count as much as
+    ten toxic texts, so a rare language stays close to the shared threshold.
+    """
+    usual = np.zeros((2, STEPS + 1))
+    cut = int(DECISION * STEPS)
+    usual[0, cut:], usual[1, :cut] = 5 / (STEPS + 1 - cut), 20 / cut
+    everything = usual + sum(counts.values())
+    model.threshold = best_threshold(*everything)
+    shared = everything * (10 / everything[0].sum())
+    model.thresholds = {lang: best_threshold(*(shared + own)) for lang, own in counts.items() if lang is not None}
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS,
-                 min_positives: int = 20) -> ToxicityModel:
+                 max_characters: int = TRAINING_CHARACTERS) -> ToxicityModel:
     """Train on the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    At most ``max_texts`` labels are used, drawn by a hash of the doc_id; null
-    labels and texts of over ``TRAINING_WORDS`` words don't train, and a
-    document labelled more than once is toxic if any label says so.  One text in
-    five calibrates the thresholds: a language with at least ``min_positives``
-    toxic texts among those gets its own, the others share one, which is 0.7 if
-    there are fewer in all.  Without any
-    toxic or any clean text the model returns one constant score.
+    Null labels are left out, and a document labelled more than once is toxic if
+    any label says so.  Four texts in five may train the network, drawn by a hash of
+    the doc_id: at most ``max_texts``, and none after the first ``max_characters``
+    characters.  All other labelled texts calibrate the thresholds of their
+    languages.  Without any toxic or any clean text the model returns one constant score.
     """
-    marks = (labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-             .orderBy(F.xxhash64(F.col("doc_id")), "doc_id").limit(max_texts))
-    rows = (documents.select("doc_id", "text", "lang").join(marks, "doc_id")
-            .mapInArrow(_hashed_words, "doc_id string, label int, lang string, words binary")
-            .toPandas().sort_values("doc_id"))
-    words = [np.frombuffer(bytes(w), np.int32).reshape(2, -1) for w in rows["words"]]
-    labels = rows["label"].to_numpy(np.float32)
-    held = np.arange(len(words)) % 5 == 4
-    model = train([w for w, h in zip(words, held, strict=True) if not h], labels[~held])
-    scores = np.array([model.score_words(w, np.array([0, w.shape[1]]))[0]
-                       for w, h in zip(words, held, strict=True) if h])
-    if labels[held].sum() >= min_positives:  # fewer can't place a cut, and clean texts would go
-        model.threshold = best_threshold(scores, labels[held], DECISION)
-    langs = rows["lang"].to_numpy()[held]
-    for lang in {x for x in langs if x is not None}:
-        own = langs == lang
-        if labels[held][own].sum() >= min_positives:
-            model.thresholds[lang] = best_threshold(scores[own], labels[held][own], model.threshold)
+    order = F.xxhash64(F.col("doc_id"))
+    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    for_fit = F.pmod(order, F.lit(5)) != 4
+    texts = documents.select("doc_id", "text", "lang")
+    drawn = marks.where(for_fit).orderBy(order, "doc_id").limit(max_texts)
+    before = Window.orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)  # over at most max_texts lengths
+    last = (texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size")).join(drawn, "doc_id")
+            .withColumn("place", order).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+            .where(F.col("before") < max_characters).agg(F.max("place")).first()[0])
+    seen = for_fit & (order <= F.lit(last)) if last is not None else F.lit(False)
+    rows = (texts.join(marks.where(seen), "doc_id")
+            .mapInArrow(_hashed_words, "doc_id string, label int, words binary").toPandas().sort_values("doc_id"))
+    model = train([np.frombuffer(bytes(w), np.int32).reshape(2, -1) for w in rows["words"]], rows["label"].to_numpy(np.float32))
+    scored = score_toxicity(texts.join(marks.where(~seen), "doc_id"), model, ["lang", "label"])
+    steps = scored.groupBy("lang", "label", F.floor(F.col("score") * STEPS).cast("int").alias("step")).count()
+    counts: dict[str | None, np.ndarray] = {}
+    for r in steps.collect():  # a number per language and step
+        counts.setdefault(r.lang, np.zeros((2, STEPS + 1)))[1 - r.label, r.step] = r["count"]
+    calibrate(model, counts)
     return model
 
 
@@ -237,18 +264,16 @@ def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first, last, buckets, firsts in word_buckets(batch["text"]):
             for i in range(last - first):
                 out[first + i] = buckets[:, firsts[i]:firsts[i + 1]].tobytes()
-        rows = pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.string()), batch["label"], batch["lang"], pa.array(out, pa.binary())],
-            ["doc_id", "label", "lang", "words"])
-        yield rows.filter(pa.array([len(w) <= 8 * TRAINING_WORDS for w in out], pa.bool_()))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].cast(pa.string()), batch["label"], pa.array(out, pa.binary())], ["doc_id", "label", "words"])
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, carried: Sequence[str] = ()) -> DataFrame:
     """Score every whole text: one row per input row, with doc_id, score, threshold and toxic.
 
     ``toxic`` holds where the score reaches the threshold of the row's language
-    (the shared one for a null or rare language).  Null and empty texts get the
-    network's score of no words; other columns of the input are ignored.
+    (the shared one for a null or unknown language).  Null and empty texts get the
+    network's score of no words; other columns are ignored unless ``carried``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size, a few MB
 
@@ -256,13 +281,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             scores, cuts = shared.value.scores(batch["text"]), shared.value.cuts(batch["lang"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores), pa.array(cuts), pa.array(scores >= cuts)],
-                ["doc_id", "score", "threshold", "toxic"])
+                [batch["doc_id"], pa.array(scores), pa.array(cuts), pa.array(scores >= cuts), *(batch[c] for c in carried)],
+                ["doc_id", "score", "threshold", "toxic", *carried])
 
     schema = T.StructType([
         T.StructField("doc_id", documents.schema["doc_id"].dataType), T.StructField("score", T.DoubleType()),
-        T.StructField("threshold", T.DoubleType()), T.StructField("toxic", T.BooleanType())])
-    return documents.select("doc_id", "text", "lang").mapInArrow(score, schema)
+        T.StructField("threshold", T.DoubleType()), T.StructField("toxic", T.BooleanType()),
+        *(documents.schema[c] for c in carried)])
+    return documents.select("doc_id", "text", *{"lang", *carried}).mapInArrow(score, schema)
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
