@@ -2,9 +2,9 @@
 
 Toxic documents go first, then all but one document of each near-duplicate group,
 then documents with benchmark passages.  Secrets in the rest are replaced by
-their kind, and the last stage says how many words the mix takes from each
-document.  Every stage takes (spark, docs, tables_dir) and returns a DataFrame;
-all but the last keep the columns of ``documents``.
+their kind, and the last stage draws the training mix from the sources.  Every
+stage takes (spark, docs, tables_dir) and returns a DataFrame; all but the last
+return the columns of ``documents``, and the last adds how much the mix takes.
 
 Run it with ``run(spark, tables_dir)``.
 """
@@ -50,8 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Words that the training mix takes from each document that is left."""
-    return mixing.mix_sources(docs)
+    """Documents of the training mix, with the number of whole copies and the text of a last, partial one."""
+    return mixing.mixed_documents(docs)
 
 
 STAGES = [
