@@ -242,14 +242,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = TRAIN
     texts = documents.select("doc_id", "text", "lang")
     drawn = marks.where(for_fit).orderBy(order, "doc_id").limit(max_texts)
     before = Window.orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)  # over at most max_texts lengths
-    last = (texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size")).join(drawn, "doc_id")
+    last = (texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size")).join(F.broadcast(drawn), "doc_id")
             .withColumn("place", order).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
             .where(F.col("before") < max_characters).agg(F.max("place")).first()[0])
     seen = for_fit & (order <= F.lit(last)) if last is not None else F.lit(False)
-    rows = (texts.join(marks.where(seen), "doc_id")
+    rows = (texts.join(F.broadcast(marks.where(seen)), "doc_id")  # at most max_texts labels
             .mapInArrow(_hashed_words, "doc_id string, label int, words binary").toPandas().sort_values("doc_id"))
     model = train([np.frombuffer(bytes(w), np.int32).reshape(2, -1) for w in rows["words"]], rows["label"].to_numpy(np.float32))
-    scored = score_toxicity(texts.join(marks.where(~seen), "doc_id"), model, ["lang", "label"])
+    # Scores meet their labels, not texts, so no text is shuffled.
+    scored = score_toxicity(texts, model, ["lang"]).select("doc_id", "lang", "score").join(marks.where(~seen), "doc_id")
     steps = scored.groupBy("lang", "label", F.floor(F.col("score") * STEPS).cast("int").alias("step")).count()
     counts: dict[str | None, np.ndarray] = {}
     for r in steps.collect():  # a number per language and step
