@@ -1,13 +1,12 @@
 """Nearest fraud-class neighbours in the standardised feature space.
 
-Exact search compares every point with every other, so it is split into
-blocks: each point is hashed to one of ``B`` blocks, and the task for block
-pair (q, r) receives the points of block q as queries and of block r as
-references.  A point is copied to ``B`` tasks (not to every other point), a
-task keeps only each query's ``k`` best candidates, and a final per-point
-top-k merges the ``B`` partial lists.  The distances themselves are computed
-in NumPy, a chunk of queries at a time, with exact differences so that equal
-points are at distance exactly 0.
+Exact search compares a point only with points that can be near enough.  Points
+are dealt into cells by a small tree of splits, and every cell knows its bounding
+box.  A first search among the points of its own block gives each point a distance
+that its ``k`` nearest can't exceed; then it visits the cells whose boxes come at
+least that close, and no others.  Crowded cells are split into blocks, and of
+equal points only as many as an answer can list are searched, so no task grows
+with the data.  Distances are computed in NumPy, a chunk of queries at a time.
 
 Approximate search, for classes too large for the quadratic exact search,
 is an inverted-file search: k-means cells of about ``cell_rows`` points,
@@ -21,6 +20,7 @@ Ties in distance go to the smaller claim id.
 from __future__ import annotations
 
 import math
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -47,16 +47,9 @@ def _empty() -> pd.DataFrame:
                          "distance": pd.Series([], dtype=float)})
 
 
-def _exact_rows(qx, qid, r_ids, r_x, k):
-    """Slow exact path for a few query rows: full distances, ties by id."""
-    out = []
-    for i in range(len(qid)):
-        d = np.sqrt(((r_x - qx[i]) ** 2).sum(axis=1))
-        d[r_ids == qid[i]] = np.inf
-        best = np.argsort(d, kind="stable")[:k]
-        best = best[np.isfinite(d[best])]
-        out.extend((qid[i], r_ids[j], float(d[j])) for j in best)
-    return out
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances along the last axis, always summed in the same order, so that equal ones tie."""
+    return np.sqrt(((a - b) ** 2).sum(axis=-1))
 
 
 def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 1024, extra: int = 8) -> pd.DataFrame:
@@ -64,58 +57,48 @@ def _top_k(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 1024, extra: int = 8) ->
 
     Squared distances come from one matrix product (||q||^2 + ||r||^2 - 2 q.r)
     to shortlist ``k + extra`` candidates; their distances are then computed
-    exactly from differences.  The product's rounding error is bounded by a
-    small multiple of the norms, so a row whose shortlist could have cut a
-    tie (its last candidate within that bound of its k-th) is answered by the
-    exact path instead.
+    from differences.  The product's rounding error is bounded by a small
+    multiple of the norms, so a row whose shortlist could have cut a tie (a
+    reference left out within that bound of its k-th) is compared with all.
     """
     r_ids = np.asarray(r_ids, dtype=object)
-    by_id = np.argsort(r_ids, kind="stable")
+    by_id = np.argsort(r_ids, kind="stable")  # id order, so that a stable sort on distance breaks ties by id
     r_ids, r_x = r_ids[by_id], r_x[by_id]
     n_r = len(r_ids)
-    if n_r == 0:
+    if n_r == 0 or len(q_ids) == 0:
         return _empty()
+    number = {name: n for n, name in enumerate(r_ids)}
     r_sq = (r_x * r_x).sum(axis=1)
     take = min(k + extra, n_r)
-    rows = []
+    found = []
     for start in range(0, len(q_ids), chunk):
         qx = q_x[start:start + chunk]
         qid = np.asarray(q_ids[start:start + chunk], dtype=object)
+        own = np.array([number.get(name, -1) for name in qid])
+        itself = np.flatnonzero(own >= 0)
         q_sq = (qx * qx).sum(axis=1)
         d2 = q_sq[:, None] + r_sq[None, :] - 2.0 * (qx @ r_x.T)
-        d2[qid[:, None] == r_ids[None, :]] = np.inf
-        tol = 1e-9 * (q_sq[:, None] + r_sq[None, :]) + 1e-12
+        d2[itself, own[itself]] = np.inf
         if take < n_r:
-            cand = np.argpartition(d2, take - 1, axis=1)[:, :take]
+            cand = np.sort(np.argpartition(d2, take - 1, axis=1)[:, :take], axis=1)
         else:
             cand = np.tile(np.arange(n_r), (len(qid), 1))
-        cand.sort(axis=1)  # id order, so a stable sort on distance breaks ties by id
-        diff = qx[:, None, :] - r_x[cand]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        dist[np.take_along_axis(d2, cand, axis=1) == np.inf] = np.inf
+        dist = distances(qx[:, None, :], r_x[cand])
+        dist[cand == own[:, None]] = np.inf
         order = np.argsort(dist, axis=1, kind="stable")[:, :k]
-        best = np.take_along_axis(cand, order, axis=1)
-        best_d = np.take_along_axis(dist, order, axis=1)
-        # A shortlist is safe when every reference left out is clearly farther than the k-th pick.
-        kth2 = np.take_along_axis(d2, best[:, -1:], axis=1)[:, 0] if k <= take else np.full(len(qid), np.inf)
+        best, best_d = np.take_along_axis(cand, order, axis=1), np.take_along_axis(dist, order, axis=1)
         if take < n_r:
-            left_out = d2.copy()
-            np.put_along_axis(left_out, cand, np.inf, axis=1)
-            margin = np.take_along_axis(tol, best[:, -1:], axis=1)[:, 0]
-            unsafe = left_out.min(axis=1) <= kth2 + 2 * margin + 2 * np.max(tol, axis=1)
-        else:
-            unsafe = np.zeros(len(qid), dtype=bool)
-        for i in np.flatnonzero(~unsafe):
-            for j, dv in zip(best[i], best_d[i]):
-                if np.isfinite(dv):
-                    rows.append((qid[i], r_ids[j], float(dv)))
-        hard = np.flatnonzero(unsafe)
-        if hard.size:
-            rows.extend(_exact_rows(qx[hard], qid[hard], r_ids, r_x, k))
-    if not rows:
-        return _empty()
-    q_out, n_out, d_out = zip(*rows)
-    return pd.DataFrame({"claim_id": list(q_out), "neighbor_id": list(n_out), "distance": list(d_out)})
+            np.put_along_axis(d2, cand, np.inf, axis=1)
+            margin = 4e-9 * (q_sq + r_sq.max()) + 1e-12
+            for i in np.flatnonzero(d2.min(axis=1) <= best_d[:, -1] ** 2 + margin):
+                every = distances(qx[i], r_x)
+                every[own[i] if own[i] >= 0 else slice(0, 0)] = np.inf
+                best[i] = np.argsort(every, kind="stable")[:k]
+                best_d[i] = every[best[i]]
+        real = np.isfinite(best_d)
+        found.append(pd.DataFrame({"claim_id": np.repeat(qid, real.sum(axis=1)), "neighbor_id": r_ids[best[real]],
+                                   "distance": best_d[real]}))
+    return pd.concat(found, ignore_index=True)
 
 
 def _finish(candidates: DataFrame, k: int) -> DataFrame:
@@ -129,29 +112,120 @@ def _finish(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
-    """Exact ``k`` nearest other points of every point (claim_id, features)."""
+class Cells:
+    """A tree of splits, each on one feature, that deals points into cells.
+
+    Splits across a gap come first, such as those between the 0 and 1 of a flag:
+    points on different sides are at least that far apart.
+    """
+
+    def __init__(self, sample: np.ndarray, least: float):
+        self.splits: dict[int, tuple[int, float]] = {}
+        self._split(0, sample, least, 50)
+
+    def _split(self, node: int, points: np.ndarray, least: float, depth: int) -> None:
+        varied = np.flatnonzero(np.ptp(points, axis=0))
+        if len(points) <= least or not depth or not len(varied):
+            return
+        choices = []
+        for feature in varied:
+            values = np.sort(points[:, feature])
+            size = np.searchsorted(values, np.median(values), side="right")
+            if size == len(values):  # as in a flag that most points have
+                size = np.searchsorted(values, values[-1])
+            gap, spread = values[size] - values[size - 1], values[int(0.9 * len(values))] - values[len(values) // 10]
+            balance = size * (len(values) - size)
+            choices.append((balance * (min(gap, 2.0) ** 2 + 0.02 * min(spread, 4.0) ** 2), feature, float(values[size - 1])))
+        _, feature, cut = max(choices)
+        self.splits[node] = feature, cut
+        low = points[:, feature] <= cut
+        self._split(2 * node + 1, points[low], least, depth - 1)
+        self._split(2 * node + 2, points[~low], least, depth - 1)
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The cell of every point."""
+        cell = np.zeros(len(points), np.int64)
+        for node in sorted(self.splits):
+            feature, cut = self.splits[node]
+            here = np.flatnonzero(cell == node)
+            cell[here] = 2 * node + 1 + (points[here, feature] > cut)
+        return cell
+
+
+def _matrix(column: pd.Series) -> np.ndarray:
+    return np.vstack(column.to_numpy()).astype(float)
+
+
+def exact_neighbors(points: DataFrame, k: int = 5, block_rows: int = 2048, asked: DataFrame | None = None,
+                    sample_rows: int = 20_000) -> DataFrame:
+    """Exact ``k`` nearest other points of every point (claim_id, features), or of those whose claim_id ``asked`` has.
+
+    The splits come from a sample of ``sample_rows`` points; the boxes, and so the
+    result, from all points.  A cell holds at least a few points of the sample, which
+    bounds the number of boxes that reach the driver.
+    """
     m = points.count()
     if m < k + 1:
         raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
-    blocks = max(1, math.ceil(m / block_rows))
-    pts = points.select("claim_id", "features").withColumn(
-        "_blk", F.pmod(seeded_hash(0, "block", F.col("claim_id")), F.lit(blocks)).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = pts.select(F.col("_blk").alias("qb"), every.alias("rb"), F.col("claim_id").alias("q_id"),
-                         F.col("features").alias("q_x"))
-    refs = pts.select(every.alias("qb"), F.col("_blk").alias("rb"), F.col("claim_id").alias("r_id"),
-                      F.col("features").alias("r_x"))
+    sample = points.orderBy(seeded_hash(0, "cells", F.col("claim_id")), "claim_id").limit(sample_rows).select("features").toPandas()
+    cells = Cells(_matrix(sample["features"]), max(8, block_rows * len(sample) / m))
 
-    def task(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+    def place(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(cell=cells.of(_matrix(pdf["features"])))
+
+    copies = F.row_number().over(Window.partitionBy("features").orderBy("claim_id"))
+    schema = "claim_id string, features array<double>, cell bigint"
+    refs = points.select("claim_id", "features").withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy").mapInPandas(
+        place, schema).checkpoint()
+    sizes = {r.cell: math.ceil(r["count"] / block_rows) for r in refs.groupBy("cell").count().collect()}
+    corners = refs.select("cell", F.posexplode("features").alias("feature", "value")).groupBy("cell", "feature").agg(
+        F.min("value").alias("low"), F.max("value").alias("high")).orderBy("cell", "feature").toPandas()
+    names = np.array(sorted(sizes))
+    low, high = (corners[side].to_numpy().reshape(len(names), -1) for side in ("low", "high"))
+    blocks_of = {cell: [f"{cell}:{part}" for part in range(parts)] for cell, parts in sizes.items()}
+
+    def own_block(pdf: pd.DataFrame) -> pd.Series:
+        return pd.Series([blocks_of[c][crc32(name.encode()) % len(blocks_of[c])] for c, name in zip(pdf["cell"], pdf["claim_id"])],
+                         index=pdf.index, dtype=object)
+
+    def with_block(batches):
+        for pdf in batches:
+            yield pdf.assign(block=own_block(pdf)).drop(columns="cell")
+
+    def nearest_blocks(pdf: pd.DataFrame, within: np.ndarray) -> list[list[str]]:
+        x = _matrix(pdf["features"])
+        out = []
+        for start in range(0, len(x), 256):
+            part = x[start:start + 256, None]
+            gap = np.sqrt((np.maximum(0, np.maximum(low - part, part - high)) ** 2).sum(axis=2))
+            # Rounding must not hide a box that is exactly as far as the k-th point.
+            close = gap <= within[start:start + 256, None] * (1 + 1e-9) + 1e-12
+            out.extend([b for cell in names[row] for b in blocks_of[cell]] for row in close)
+        return out
+
+    def first_search(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = _matrix(pdf["features"])
+        found = _top_k(pdf["claim_id"].to_numpy(), x, pdf["claim_id"].to_numpy(), x, k).groupby("claim_id")["distance"]
+        full = found.max()[found.size() == k]
+        within = pdf["claim_id"].map(full).fillna(np.inf).to_numpy()
+        return pd.DataFrame({"claim_id": pdf["claim_id"], "features": pdf["features"], "blocks": nearest_blocks(pdf, within)})
+
+    in_blocks = refs.mapInPandas(with_block, "claim_id string, features array<double>, block string")
+    reach = in_blocks.groupBy("block").applyInPandas(first_search, "claim_id string, features array<double>, blocks array<string>")
+    # Equal points have equal neighbours but for themselves, and visit the same blocks.
+    queries = points.select("claim_id", "features") if asked is None else points.select("claim_id", "features").join(
+        asked.select("claim_id"), "claim_id", "left_semi")
+    of_copies = reach.groupBy("features").agg(F.max_by("blocks", F.size("blocks")).alias("blocks"))
+    visits = queries.join(of_copies, "features").select("claim_id", "features", F.explode("blocks").alias("block"))
+
+    def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
             return _empty()
-        qx = np.vstack(q["q_x"].to_numpy()).astype(float)
-        rx = np.vstack(r["r_x"].to_numpy()).astype(float)
-        return _top_k(q["q_id"].to_numpy(dtype=object), qx, r["r_id"].to_numpy(dtype=object), rx, k)
+        return _top_k(q["claim_id"].to_numpy(), _matrix(q["features"]), r["claim_id"].to_numpy(), _matrix(r["features"]), k)
 
-    partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(task, NEIGHBOR_SCHEMA)
-    return _finish(partial, k)
+    return _finish(visits.groupBy("block").cogroup(in_blocks.groupBy("block")).applyInPandas(search, NEIGHBOR_SCHEMA), k)
 
 
 def approx_neighbors(points: DataFrame, k: int = 5, cell_rows: int = 1024, probes: int = 3, seed: int = 42,

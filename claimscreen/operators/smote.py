@@ -52,8 +52,6 @@ def smote(spark: SparkSession, train: DataFrame, ratio: float = 0.7, k: int = 5,
     m = minority.count()
     if m <= k:
         raise ValueError(f"SMOTE needs more than {k} complete fraud rows, got {m}")
-    if neighbors is None:
-        neighbors = exact_neighbors(minority, k)
     h = seeded_hash(seed, "smote-base-order", F.col("claim_id"))
     placed = positions(minority.withColumn("_h", h), [], ["_h", "claim_id"], hash_bucket(F.col("_h")), "_pos")
     j = F.col("id")
@@ -64,6 +62,9 @@ def smote(spark: SparkSession, train: DataFrame, ratio: float = 0.7, k: int = 5,
         seeded_uniform(seed, "smote-gap", j).alias("_u"),
     )
     bases = placed.select("_pos", F.col("claim_id").alias("base_id"), F.col("features").alias("_x"))
+    if neighbors is None:
+        chosen = bases.join(plan.select("_pos").distinct(), "_pos", "left_semi").select(F.col("base_id").alias("claim_id"))
+        neighbors = exact_neighbors(minority, k, asked=chosen)
     nbrs = neighbors.select(F.col("claim_id").alias("base_id"), "rank", "neighbor_id")
     others = minority.select(F.col("claim_id").alias("neighbor_id"), F.col("features").alias("_z"))
     synthetic = (

@@ -214,3 +214,25 @@ def test_screening_job_and_new_claims(spark, run):
     got = new.collect()
     assert got and not known & {r.claim_id for r in got}
     assert all(0 <= r.probability <= 1 and r.flagged in (0, 1) for r in got)
+
+
+def test_neighbors_of_tied_copied_and_far_points(spark):
+    # Made-up points: a grid full of ties, one point that fills a third of the table, flags and a few far outliers.
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.integers(0, 6, (1500, 3)) / 7, rng.integers(0, 2, (1500, 2)), np.zeros(1500)])
+    x[1000:1490] = x[3]
+    x[1490:] *= 1e6
+    ids = [f"c{i:04d}" for i in rng.permutation(1500)]
+    points = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in zip(ids, x)], "claim_id string, features array<double>")
+    found = {}
+    asked = points.where("claim_id like '%3'")
+    for r in N.exact_neighbors(points, 5, block_rows=100, asked=asked).orderBy("claim_id", "rank").collect():
+        found.setdefault(r.claim_id, []).append((r.neighbor_id, r.distance))
+    assert len(found) == 150
+    names = np.array(ids)
+    for i in range(1500):
+        if ids[i].endswith("3"):
+            d = N.distances(x, x[i])
+            d[i] = np.inf
+            order = np.lexsort((names, d))[:5]
+            assert found[ids[i]] == [(names[j], d[j]) for j in order]
