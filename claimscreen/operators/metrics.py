@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscreen.operators.ranking import positions
-from claimscreen.operators.running import running_totals, unit_interval_bucket
-
-CURVE_BUCKETS = 1024
+from claimscreen.operators.running import running_totals, with_range
 
 
 def _ratio(num, den):
@@ -113,8 +111,7 @@ def positive_f1(scored: DataFrame, by: Sequence[str] = ("model_version",), cut:
     return c.select(*by, _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"))
 
 
-def score_curve(scored: DataFrame, by: Sequence[str] = ("model_version",),
-                buckets: int = CURVE_BUCKETS) -> DataFrame:
+def score_curve(scored: DataFrame, by: Sequence[str] = ("model_version",), steps: int = 12) -> DataFrame:
     """One row per group and distinct probability, highest first, with running counts.
 
     Columns: ``threshold``, ``pos``/``neg`` (rows at exactly that probability),
@@ -123,8 +120,8 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ("model_version",),
     """
     collapsed = scored.groupBy(*by, F.col("probability").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    cum = running_totals(collapsed, by, "threshold", ["pos", "neg"],
-                         unit_interval_bucket(F.col("threshold"), buckets), descending=True)
+    cum = running_totals(with_range(collapsed, "threshold", steps=steps), by, "threshold", ["pos", "neg"], F.col("_range"),
+                         descending=True)
     totals = collapsed.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     return (
         join_by(cum, totals, by)
@@ -156,13 +153,13 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_version",)) -> DataFr
         .alias("roc_auc"))
 
 
-def roc_auc_binned(scored: DataFrame, by: Sequence[str] = ("model_version",), bins: int = 10000) -> DataFrame:
-    """ROC AUC from a fixed histogram of probabilities: pairs in one bin count half.
+def roc_auc_binned(scored: DataFrame, by: Sequence[str] = ("model_version",)) -> DataFrame:
+    """ROC AUC from a histogram of a few thousand ranges of probabilities: pairs in one range count half.
 
-    One aggregation to (group, bin) and a window over at most ``bins`` rows per
-    group; the error is at most half the share of pairs that fall in one bin.
+    The ranges follow the scores, wherever these lie, so only about a thousandth of
+    all pairs share one without being tied.
     """
-    hist = scored.groupBy(*by, unit_interval_bucket(F.col("probability"), bins).alias("threshold")).agg(
+    hist = with_range(scored, "probability", "threshold").groupBy(*by, "threshold").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     below = Window.partitionBy(*by).orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
     with_below = hist.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
@@ -249,15 +246,15 @@ def recall_at_precision(scored: DataFrame, target: float = 0.8,
 
 
 def recall_at_budget(scored: DataFrame, budgets: Sequence[int] = (100, 500, 1000, 5000),
-                     by: Sequence[str] = ("model_version",), buckets: int = 4096) -> DataFrame:
+                     by: Sequence[str] = ("model_version",)) -> DataFrame:
     """Fraud found when investigators review only the top ``N`` scores of each group.
 
     Scores are ranked by probability (highest first, ties to the smaller
     claim_id) with exact distributed positions, then one aggregation counts,
     for every budget, the reviewed rows and the frauds among them.
     """
-    ranked = positions(scored.withColumn("_neg_p", -F.col("probability")), list(by), ["_neg_p", "claim_id"],
-                       unit_interval_bucket(F.lit(1.0) - F.col("probability"), buckets), "_pos")
+    ranked = positions(with_range(scored.withColumn("_neg_p", -F.col("probability")), "_neg_p"), list(by),
+                       ["_neg_p", "claim_id"], F.col("_range"), "_pos")
     cells = [F.struct(F.lit(n).alias("budget"),
                       F.count_if(F.col("_pos") <= n).alias("reviewed"),
                       F.count_if((F.col("_pos") <= n) & (F.col("label") == 1)).alias("fraud_found"))

@@ -21,9 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def unit_interval_bucket(c: Column, buckets: int) -> Column:
-    """Bucket of a value in [0, 1]; values outside are clamped to the end buckets."""
-    return F.least(F.greatest(F.floor(c * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
+def with_range(df: DataFrame, value: str, out: str = "_range", steps: int = 12) -> DataFrame:
+    """Add ``out``: the number of the range that ``value`` lies in, larger for larger values.
+
+    The cuts are up to ``2 ** steps - 1`` of the different values, drawn by their hash, so
+    ranges hold similar numbers of values however these are spread, and every
+    evaluation cuts alike.  A value that is a cut has a range of its own.
+    """
+    drawn = df.select(value).distinct().orderBy(F.xxhash64(value), value).limit(2 ** steps - 1)
+    cuts = drawn.agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
+    halves = F.array(*[F.lit(2 ** k) for k in reversed(range(steps))])
+    below = F.aggregate(halves, F.lit(0), lambda n, half: n + F.when(
+        F.get("_cuts", n + half - 1) <= F.col(value), half).otherwise(0))
+    own = F.coalesce((F.get("_cuts", F.col("_below") - 1) < F.col(value)).cast("int"), F.lit(0))
+    # One row with a bounded number of cuts, so it can always be sent to every task.
+    return (df.crossJoin(F.broadcast(cuts)).withColumn("_below", below).withColumn(out, 2 * F.col("_below") + own)
+            .drop("_cuts", "_below"))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: str, values: Sequence[str],

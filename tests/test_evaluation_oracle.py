@@ -59,6 +59,6 @@ def test_hand_example(example):
 
 
 def test_running_totals_ignore_bucket_count(example):
-    a = M.score_curve(example, buckets=1).orderBy("threshold").collect()
-    b = M.score_curve(example, buckets=7).orderBy("threshold").collect()
+    a = M.score_curve(example, steps=1).orderBy("threshold").collect()
+    b = M.score_curve(example, steps=7).orderBy("threshold").collect()
     assert [(r.tp, r.fp) for r in a] == [(r.tp, r.fp) for r in b]
