@@ -6,33 +6,40 @@ bit from counts over the whole training corpus.  Context-tree weighting mixes th
 estimates of all depths: a node's weight is its share of the probability that the
 node and the subtree below it give to the training data.
 
-Counts of six-byte sequences are gathered by Spark and grouped by the two bytes
-before the next one, so a group holds whole subtrees and computes their weights
-alone; the top of the tree is small.  The result is a hash table of fixed size that
-goes to all tasks.  There a six-byte sequence is evaluated once and then looked up.
+No node is ever dropped.  Spark counts the six-byte sequences of all texts and
+groups them by the two bytes before the last one, so that a group holds whole
+subtrees.  There every sequence, learnt or only to be scored, gets the mixed
+chances of its last byte's bits.  The 65,280 nodes above the subtrees are mixed in
+afterwards, and the result is a table with one log probability per sequence.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscreen.llm import textbytes
-from claimscreen.sources.tables import read_table
 
 DEPTH = 5
+# Context bytes that the sequences of a group share.
+GROUPED = 2
 # The byte that ends every text; UTF-8 doesn't use it.  A text's first bytes have it as context.
 END = 255
-PARTS = 64
-SLOT_BITS = 16
-CACHE_BITS = 22
-# Bytes of text whose sequences a task sorts at a time.
+# Sequences that a task weighs at a time, on average.
+WEIGHED_TOGETHER = 1 << 18
+# Positions of text whose sequences a task sorts at a time.
 COUNTED_TOGETHER = 4 << 20
+SEQUENCE_BITS = 48
+SLOT_BITS = 23
+_LEARNT = np.uint64(1 << SEQUENCE_BITS)
+_ALL = np.uint64((1 << SEQUENCE_BITS) - 1)
+CHANCES = [f"bit_{bit}" for bit in range(8)]
 
 
 def sequences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -55,26 +62,22 @@ def sequences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held, size = [], 0
-        for _, last, numbers, _ in sequences(batch["text"]):
-            held.append(numbers)
+        learnt, held, size = batch["learnt"].to_numpy(zero_copy_only=False).astype(np.uint64), [], 0
+        for first, last, numbers, starts in sequences(batch["text"]):
+            held.append(numbers | np.repeat(learnt[first:last], np.diff(starts)) * _LEARNT)
             size += len(numbers)
             if size >= COUNTED_TOGETHER or last == len(batch):
-                found, counts = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["sequence", "n"])
+                found, n = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((found & _ALL).view(np.int64)), pa.array(n), pa.array(np.where(found >= _LEARNT, n, 0))],
+                    ["sequence", "n", "learnt"])
                 held, size = [], 0
 
 
-def context_keys(numbers: np.ndarray, depth: int) -> np.ndarray:
-    """Hash of the context of ``depth`` bytes before each sequence's last one."""
-    context = (numbers >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-    return textbytes.mix(context + np.uint64(depth + 1 << 56))
-
-
-def path_keys(numbers: np.ndarray, bit: int) -> np.ndarray:
-    """What to add to a context's hash for the node that decides a bit of the last byte (0 is the highest)."""
-    path = (numbers & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-    return path * np.uint64(0x9E3779B97F4A7C15)
+def count_sequences(texts: DataFrame) -> DataFrame:
+    """How often each sequence occurs in all texts (n) and in those with ``learnt`` (learnt)."""
+    return (texts.select("text", "learnt").mapInArrow(_counted, "sequence bigint, n bigint, learnt bigint")
+            .groupBy("sequence").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -89,141 +92,173 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6) * (x + 7))
 
 
-def weigh(numbers: np.ndarray, counts: np.ndarray, bottom: int, top: int,
-          below: dict[int, np.ndarray] | None = None) -> tuple[pd.DataFrame, dict[int, np.ndarray]]:
-    """Weights of all nodes from depth ``bottom`` up to ``top``.
+def weigh_nodes(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each node with its subtree, and the weight of the node's own estimate.
 
-    ``below`` has, per bit and sequence, the log probability of the subtrees under
-    the bottom nodes, if there are any.  Returns the nodes (key, n, p: probability of
-    a one, w: weight of the node's own estimate) and the log probabilities of the
-    subtrees at the top, each at its first sequence and zero elsewhere.
+    ``below`` is the log probability of the subtrees under the node.
     """
-    nodes, tops, by_context = [], {}, {}
-    for depth in range(bottom, top - 1, -1):
-        ending = numbers & np.uint64((1 << 8 * (depth + 1)) - 1)
-        order = np.argsort(ending, kind="stable")
-        by_context[depth] = order, ending[order], counts[order], context_keys(numbers, depth)
-    for bit in range(8):
-        one = (numbers >> np.uint64(7 - bit)) & np.uint64(1)
-        path = path_keys(numbers, bit)
-        under = None if below is None else below[bit]
-        for depth, (order, ending, count, context) in by_context.items():
-            node = ending >> np.uint64(8 - bit)
-            first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-            at = order[first]
-            ones = np.add.reduceat(count * one[order], first).astype(float)
-            total = np.add.reduceat(count, first).astype(float)
-            own = log_estimate(total - ones, ones)
-            if under is None:
-                whole, weight = own, np.ones(len(own))
-            else:
-                whole = np.logaddexp(own, np.add.reduceat(under[order], first)) - np.log(2)
-                weight = np.exp(own - np.log(2) - whole)
-            nodes.append(pd.DataFrame({"key": context[at] + path[at], "n": total, "p": (ones + 0.5) / (total + 1), "w": weight}))
-            under = np.zeros(len(numbers))
-            under[at] = whole
-        tops[bit] = under
-    return pd.concat(nodes, ignore_index=True), tops
+    own = log_estimate(zeros, ones)
+    whole = np.logaddexp(own, below) - np.log(2)
+    return whole, np.exp(own - np.log(2) - whole)
 
 
-class NodeTable:
-    """Estimates and weights of nodes in a fixed number of slots; of two nodes for a slot the more frequent stays."""
+def mix_in(chance: np.ndarray, same: np.ndarray, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Mix a node's estimate into the chances from below it, which are NaN where training has no such context.
+
+    ``same`` counts how often the node saw the bit in question, ``total`` all its bits.
+    """
+    own = (same + 0.5) / (total + 1)
+    return np.where(total > 0, np.where(np.isnan(chance), own, weight * own + (1 - weight) * chance), np.nan)
 
-    def __init__(self, nodes: pd.DataFrame):
-        nodes = nodes.sort_values(["n", "key"])
-        keys = nodes["key"].to_numpy(np.uint64)
-        slot = (keys & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        self.tags = np.zeros(1 << SLOT_BITS, np.uint32)
-        self.values = np.zeros((1 << SLOT_BITS, 2), np.float32)
-        self.tags[slot] = keys >> np.uint64(32) | np.uint64(1)
-        self.values[slot] = nodes[["p", "w"]].to_numpy(np.float32)
 
+def weigh(numbers: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chances of the bits of each sequence's last byte, mixed from the longest context up to ``GROUPED`` bytes.
 
-def part_of(numbers: np.ndarray) -> np.ndarray:
-    """Table that holds the nodes below a sequence's last two context bytes."""
-    return (textbytes.mix((numbers >> np.uint64(8)) & np.uint64(65535)) % np.uint64(PARTS)).astype(np.int64)
+    Also returns the subtrees' log probabilities at that length: per bit, each at the
+    first sequence of its node and zero at the others.
+    """
+    chances, under = np.full((8, len(numbers)), np.nan), np.zeros((8, len(numbers)))
+    for depth in range(DEPTH, GROUPED - 1, -1):
+        ending = numbers & np.uint64((1 << 8 * (depth + 1)) - 1)
+        order = np.argsort(ending, kind="stable")
+        ending, count = ending[order], learnt[order].astype(float)
+        for bit in range(8):
+            node = ending >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            size = np.diff(np.append(first, len(node)))
+            one = (ending >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            ones, total = np.add.reduceat(count * one, first), np.add.reduceat(count, first)
+            if depth == DEPTH:
+                whole, weight = log_estimate(total - ones, ones), np.ones(len(first))
+            else:
+                whole, weight = weigh_nodes(total - ones, ones, np.add.reduceat(under[bit][order], first))
+            same = np.where(one, np.repeat(ones, size), np.repeat(total - ones, size))
+            chances[bit][order] = mix_in(chances[bit][order], same, np.repeat(total, size), np.repeat(weight, size))
+            under[bit] = 0
+            under[bit][order[first]] = whole
+    return chances, under
 
 
-class ContextTree:
-    """The weighted tree: a table for each part and one for the contexts of fewer than two bytes."""
+def top_nodes(numbers: np.ndarray, bit: int) -> np.ndarray:
+    """Number of the node with one byte of context that decides a bit of the last byte."""
+    byte = numbers & np.uint64(255)
+    return ((numbers & np.uint64(0xFF00)) | byte >> np.uint64(8 - bit) | np.uint64(1 << bit)).astype(np.int64)
 
-    def __init__(self, tables: list[NodeTable]):
-        self.tags = np.concatenate([t.tags for t in tables])
-        self.values = np.concatenate([t.values for t in tables])
-        self.known = np.full(1 << CACHE_BITS, (1 << 64) - 1, np.uint64)
-        self.logs = np.zeros(1 << CACHE_BITS, np.float32)
 
-    def evaluate(self, numbers: np.ndarray) -> np.ndarray:
-        """Log10 probability of each sequence's last byte in its context.
+def _weigh_group(rows: pd.DataFrame) -> pd.DataFrame:
+    numbers, learnt = rows["sequence"].to_numpy().view(np.uint64), rows["learnt"].to_numpy()
+    chances, under = weigh(numbers, learnt)
+    ones, total, below = np.zeros((3, 1 << 16))
+    for bit in range(8):
+        node, one = top_nodes(numbers, bit), (numbers >> np.uint64(7 - bit)) & np.uint64(1)
+        ones += np.bincount(node, learnt * one, 1 << 16)
+        total += np.bincount(node, learnt, 1 << 16)
+        below += np.bincount(node, under[bit], 1 << 16)
+    held = np.flatnonzero(total)
+    # As single floats, chances near one are only exact by what they lack.
+    chances = np.where(chances > 0.5, chances - 1, chances)
+    scored = pd.DataFrame({"sequence": rows["sequence"], "n": rows["n"], **dict(zip(CHANCES, chances, strict=True))})
+    tops = pd.DataFrame({"node": held, "ones": ones[held], "total": total[held], "below": below[held]})
+    both = pd.concat([scored, tops], ignore_index=True)
+    return both.astype({"sequence": "Int64", "n": "Int64", "node": "Int64"})
+
+
+class TreeTop:
+    """Estimates and weights of the nodes with one byte of context or none."""
 
-        A context that training never saw predicts like the longest one it did see.
-        """
-        total, part = np.zeros(len(numbers)), part_of(numbers) << SLOT_BITS
-        contexts = [context_keys(numbers, depth) for depth in range(DEPTH + 1)]
+    def __init__(self, nodes: pd.DataFrame):
+        self.ones, self.total, below = np.zeros((2, 1 << 16)), np.zeros((2, 1 << 16)), np.zeros((2, 1 << 16))
+        at = nodes["node"].to_numpy(np.int64)
+        self.ones[1, at], self.total[1, at], below[1, at] = nodes[["ones", "total", "below"]].to_numpy(float).T
+        self.weight = np.zeros((2, 1 << 16))
+        whole, self.weight[1] = weigh_nodes(self.total[1] - self.ones[1], self.ones[1], below[1])
+        for row, one in ((self.ones, self.ones[1]), (self.total, self.total[1]), (below, whole)):
+            row[0] = np.tile(one.reshape(256, 256).sum(axis=0), 256)
+        _, self.weight[0] = weigh_nodes(self.total[0] - self.ones[0], self.ones[0], below[0])
+
+    def logs(self, numbers: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Log10 probability of each sequence's last byte, from its bits' chances below the top."""
+        out = np.zeros(len(numbers))
         for bit in range(8):
-            path = path_keys(numbers, bit)
-            mixed, seen = np.full(len(numbers), 0.5), np.zeros(len(numbers), bool)
-            for depth in range(DEPTH, -1, -1):
-                keys = contexts[depth] + path
-                slot = (keys & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-                slot += part if depth > 1 else PARTS << SLOT_BITS
-                held = self.tags[slot] == (keys >> np.uint64(32) | np.uint64(1)).astype(np.uint32)
-                p, w = self.values.take(slot, axis=0).T
-                mixed = np.where(held, np.where(seen, w * p + (1 - w) * mixed, p), mixed)
-                seen |= held
+            node, chance = top_nodes(numbers, bit), chances[bit]
             one = (numbers >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, mixed, 1 - mixed))
-        return total
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of every text with its end; null counts as empty."""
-        out = np.zeros(len(texts))
-        for first, last, numbers, starts in sequences(texts):
-            slot = (textbytes.mix(numbers) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-            logs = self.logs[slot].astype(float)
-            missed = np.flatnonzero(self.known[slot] != numbers)
-            if len(missed):
-                new, where, back = np.unique(numbers[missed], return_index=True, return_inverse=True)
-                found = self.evaluate(new)
-                logs[missed] = found[back]
-                place, last_one = np.unique(slot[missed[where]][::-1], return_index=True)
-                self.known[place], self.logs[place] = new[::-1][last_one], found[::-1][last_one]
-            out[first:last] = np.add.reduceat(logs, starts[:-1])
+            for depth in (1, 0):
+                ones, total = self.ones[depth, node], self.total[depth, node]
+                chance = mix_in(chance, np.where(one, ones, total - ones), total, self.weight[depth, node])
+            out += np.log10(np.where(np.isnan(chance), 0.5, chance))
         return out
 
 
-def _build_part(rows: pd.DataFrame) -> pd.DataFrame:
-    numbers, counts = rows["sequence"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    nodes, tops = weigh(numbers, counts, DEPTH, 2)
-    short, group = np.unique(numbers & np.uint64((1 << 24) - 1), return_inverse=True)
-    top = np.stack([short.astype(float), np.bincount(group, counts), *(np.bincount(group, tops[b]) for b in range(8))])
-    table = NodeTable(nodes)
-    return pd.DataFrame({"part": [int(rows["part"].iloc[0])], "tags": [table.tags.tobytes()],
-                         "node_values": [table.values.tobytes()], "top": [top.tobytes()]})
+def codes(numbers: np.ndarray) -> np.ndarray:
+    """Scrambled numbers of sequences, one to one, so that their highest bits spread evenly."""
+    mixed = numbers * np.uint64(0x9E3779B97F4B) & _ALL
+    return (mixed ^ mixed >> np.uint64(24)) * np.uint64(0xC2B2AE3D27D5) & _ALL
 
 
-def fit_context_tree(texts: DataFrame) -> ContextTree:
-    """Build the model from every text of the column ``text``; without any, all bits are even."""
-    counted = (texts.select("text").mapInArrow(_counted, "sequence bigint, n bigint")
-               .groupBy("sequence").agg(F.sum("n").alias("n")))
-    context = F.shiftright("sequence", 8).bitwiseAND(F.lit(65535))
+def score_sequences(texts: DataFrame, folder: str) -> DataFrame:
+    """Table of all sequences in ``texts``: code, n and the log10 probability of the last byte in its context.
 
-    def with_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Learns from the texts with ``learnt``; without any, all bits are even.  A context
+    that training never saw predicts like the longest part of it that it did see.
+    Steps are written below ``folder``.
+    """
+    spark = texts.sparkSession
+    count_sequences(texts).write.parquet(f"{folder}/sequences")
+    counted = spark.read.parquet(f"{folder}/sequences")
+    groups = math.ceil((counted.count() + 1) / WEIGHED_TOGETHER)
+    context = F.shiftright("sequence", 8).bitwiseAND(F.lit((1 << 8 * GROUPED) - 1))
+    (counted.groupBy(F.pmod(F.xxhash64(context), F.lit(groups)).alias("group"))
+     .applyInPandas(_weigh_group, "sequence bigint, n bigint, " + "".join(f"{c} float, " for c in CHANCES)
+                    + "node bigint, ones double, total double, below double")
+     .write.parquet(f"{folder}/weighed"))
+    weighed = spark.read.parquet(f"{folder}/weighed")
+    top = TreeTop(weighed.where("node is not null").groupBy("node").agg(
+        *[F.sum(c).alias(c) for c in ("ones", "total", "below")]).toPandas())  # at most 65,280 nodes
+    shared = spark.sparkContext.broadcast(top)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = part_of(batch["context"].to_numpy().view(np.uint64) << np.uint64(8))
-            yield pa.RecordBatch.from_arrays([batch["sequence"], batch["n"], pa.array(part)], ["sequence", "n", "part"])
-
-    built = (counted.withColumn("context", context).mapInArrow(with_part, "sequence bigint, n bigint, part bigint")
-             .groupBy("part").applyInPandas(_build_part, "part bigint, tags binary, node_values binary, top binary")
-             .toPandas())  # at most PARTS rows of fixed size, and counts of three-byte sequences
-    tables = [NodeTable(pd.DataFrame({"key": [], "n": [], "p": [], "w": []})) for _ in range(PARTS + 1)]
-    tops = [np.zeros((10, 0))]
-    for row in built.itertuples():
-        tables[row.part].tags = np.frombuffer(bytes(row.tags), np.uint32)
-        tables[row.part].values = np.frombuffer(bytes(row.node_values), np.float32).reshape(-1, 2)
-        tops.append(np.frombuffer(bytes(row.top)).reshape(10, -1))
-    top = np.concatenate(tops, axis=1)
-    if top.shape[1]:
-        nodes, _ = weigh(top[0].astype(np.uint64), top[1], 1, 0, dict(enumerate(top[2:])))
-        tables[PARTS] = NodeTable(nodes)
-    return ContextTree(tables)
+            numbers = batch["sequence"].to_numpy().view(np.uint64)
+            chances = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in CHANCES]).astype(float)
+            logs = shared.value.logs(numbers, np.where(chances < 0, chances + 1, chances)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes(numbers).view(np.int64)), batch["n"], pa.array(logs)], ["code", "n", "log"])
+
+    (weighed.where("sequence is not null").select("sequence", "n", *CHANCES)
+     .mapInArrow(finish, "code bigint, n bigint, log float").write.parquet(f"{folder}/logs"))
+    return spark.read.parquet(f"{folder}/logs")
+
+
+def frequent_sequences(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and log probabilities of the most frequent sequences, rarest first: at most one per slot."""
+    level = F.floor(F.log2("n") * 4)
+    room, lowest = 1 << SLOT_BITS, 1 << 10
+    for row in scored.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # at most 256 levels
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    found = scored.where(level >= lowest).toArrow()
+    order = np.argsort(found["n"].to_numpy(), kind="stable")
+    return found["code"].to_numpy()[order], found["log"].to_numpy()[order]
+
+
+class SequenceTable:
+    """Log probabilities of frequent sequences; of two for one slot the more frequent is held."""
+
+    def __init__(self, code: np.ndarray, log: np.ndarray):
+        rest = SEQUENCE_BITS - SLOT_BITS
+        slot = code >> rest
+        self.tags, self.logs = np.full(1 << SLOT_BITS, 1 << rest, np.uint32), np.zeros(1 << SLOT_BITS, np.float32)
+        self.tags[slot], self.logs[slot] = code & (1 << rest) - 1, log
+
+    def scores(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of texts: (first text, last, sum of the logs held, codes not held, first such code of each text)."""
+        rest = np.uint64(SEQUENCE_BITS - SLOT_BITS)
+        for first, last, numbers, starts in sequences(texts):
+            code = codes(numbers)
+            slot = (code >> rest).astype(np.int64)
+            held = self.tags[slot] == (code & (np.uint64(1) << rest) - np.uint64(1)).astype(np.uint32)
+            total = np.add.reduceat(np.where(held, self.logs[slot], 0).astype(float), starts[:-1])
+            missed = np.flatnonzero(~held)
+            yield first, last, total, code[missed].view(np.int64), np.searchsorted(missed, starts)

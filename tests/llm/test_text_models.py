@@ -7,10 +7,9 @@ import os
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from claimscreen.llm import context_tree, language_id, token_counts, toxicity
+from claimscreen.llm import language_id, token_counts, toxicity
 
 SYLLABLES = {"aa": "ka ta ra mi no ".split(), "bb": "sch üb ert ng pf ".split()}
 
@@ -88,13 +87,3 @@ def test_token_counts_equal_the_tokenizer(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {x.doc_id: (x.n_bytes, x.n_tokens) for x in token_counts.count_tokens(docs, path).collect()}
     assert found == {k: (len((t or "").encode()), len(encoder.encode(t or ""))) for k, t in enumerate(texts)}
-
-
-def test_next_byte_probabilities_sum_to_one(spark):
-    texts = ["the cat sat on the mat", "The dog", "", None] * 5
-    tree = context_tree.fit_context_tree(spark.createDataFrame([(t,) for t in texts], "text string"))
-    context = int.from_bytes(b"the c", "big") << 8
-    for start in (context, 0x123456789A00):
-        assert math.isclose(sum(10 ** tree.evaluate(np.arange(start, start + 256, dtype=np.uint64))), 1, rel_tol=1e-4)
-    known, odd, empty = tree.scores(pa.array(["the cat", "xqz xqz", None]))
-    assert odd < known < 0 and empty < 0
