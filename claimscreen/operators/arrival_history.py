@@ -115,3 +115,16 @@ def prior_claims_as_received(rows: DataFrame, keys: Sequence[str], days: int,
     both = ev.unionByName(qs).withColumn(
         "_task", F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col("_blk")), F.lit(tasks)))
     return both.groupBy("_task").applyInPandas(lambda pdf: _answer(pdf, days, list(keys)), ANSWER_SCHEMA)
+
+
+def changed_answers(known: DataFrame, fresh: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """Submissions of ``known`` whose answer may change because ``fresh`` brings earlier ones.
+
+    Compares each submission with the earliest new arrival of its key in its own and
+    the previous block of days, so a busy key causes no pairs.
+    """
+    own = F.floor(F.col("_day") / days).cast("bigint")
+    earliest = (fresh.select(*keys, "received_at", F.explode(F.array(own, own + 1)).alias("_blk"))
+                .groupBy(*keys, "_blk").agg(F.min("received_at").alias("_earliest")))
+    return (known.withColumn("_blk", own).join(earliest, [*keys, "_blk"])
+            .where(F.col("received_at") >= F.col("_earliest")).select(*fresh.columns))

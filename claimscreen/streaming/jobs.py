@@ -3,17 +3,18 @@
 Each job reads its table as a file stream (new files in the table's folder
 are new data), handles every micro-batch in ``foreachBatch`` with an
 exactly-once batch output (``claimscreen.streaming.sink``) and keeps its
-progress in a checkpoint below the shared work folder.  The result of a job
-is the merge of its committed batch outputs, which is the same for any batch
-boundaries and after any stop and restart:
+progress in a checkpoint below the shared work folder.  The checkpoint belongs to
+the input folder, so a later run handles only the files that are new since then.
+Results are the same for any batch boundaries and after any stop and restart:
 
-* ``claim_stream_current_state``  latest version per claim (merge by received_at)
+* ``claim_stream_current_state``  latest version per claim, merged into a table in buckets
 * ``claim_stream_rule_flags``     row rules per distinct submission
 * ``provider_daily_claims_stream`` claims and billed per provider and day; late
   submissions (90 days or more after the service day) go to a side output
 * ``claim_feed_stream_ingest``    typed rows and quarantined lines of the CSV feed
 * ``pair_history_as_received`` / ``provider_claims_30d_as_received``  each
-  submission answered from the submissions received up to it
+  submission answered from the submissions received up to it, and again when a file
+  brings older ones
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from claimscreen.operators.current import CLAIM_FIELDS, clean_claims
 from claimscreen.sources import feed as FD
 from claimscreen.sources.tables import CLAIMS_SCHEMA, FEED_LINES_SCHEMA, table_path
 from claimscreen.streaming.sink import read_batches, run_to_end, write_batch
+from claimscreen.streaming.state import BucketedTable
 from claimscreen.workspace import Workspace, is_file
 
 _CFG = ScreeningConfig()
@@ -51,11 +53,16 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 class StreamJob:
-    """Checkpoint and output folders of one streaming job over one input."""
+    """Checkpoint and output folders of one streaming job over one input.
+
+    A folder keeps its job whatever files are added to it.  A table of a single file
+    can only change by being replaced, which makes it a new input.
+    """
 
     def __init__(self, spark: SparkSession, name: str, input_path: str, root: str | None = None):
         self.spark = spark
-        self.ws = Workspace.for_inputs(spark, f"stream-{name}", [input_path], root)
+        find = Workspace.for_inputs if is_file(spark, input_path) else Workspace.for_folders
+        self.ws = find(spark, f"stream-{name}", [input_path], root)
         self.checkpoint = self.ws.path("checkpoint")
 
     def output(self, name: str) -> str:
@@ -64,35 +71,37 @@ class StreamJob:
 
 # -- current state ---------------------------------------------------------------
 
-PARTIAL_STATE_SCHEMA = T.StructType([
+STATE_SCHEMA = T.StructType([
     T.StructField("claim_id", T.StringType()),
     T.StructField("row", T.StructType([f for f in CLAIMS_SCHEMA.fields if f.name != "claim_id"])),
     T.StructField("times", T.ArrayType(T.TimestampType())),
 ])
 
 
-def _state_partial(batch: DataFrame) -> DataFrame:
+def batch_state(batch: DataFrame) -> DataFrame:
+    """Latest row and all arrival times of each claim in a batch."""
     rest = [c for c in CLAIM_FIELDS if c != "claim_id"]
     return batch.groupBy("claim_id").agg(
         F.max_by(F.struct(*rest), F.col("received_at")).alias("row"),
         F.collect_set("received_at").alias("times"))
 
 
-def merge_state(partials: DataFrame) -> DataFrame:
-    """Current claims from per-batch partials: latest row per claim and its distinct versions."""
-    merged = partials.groupBy("claim_id").agg(
+def merge_state(states: DataFrame) -> DataFrame:
+    """One state per claim from several."""
+    return states.groupBy("claim_id").agg(
         F.max_by(F.col("row"), F.col("row.received_at")).alias("row"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("times")))).cast("bigint").alias("versions"))
-    return clean_claims(merged.select("claim_id", "row.*", "versions")).select(*CLAIM_FIELDS, "versions")
+        F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"))
 
 
 def stream_current_state(spark: SparkSession, claims_path: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge new claims files into the current claims table and return it."""
     job = StreamJob(spark, "current-state", claims_path, root)
-    out = job.output("partials")
+    table = BucketedTable(spark, job.output("claims"), "claim_id", STATE_SCHEMA)
     run_to_end(table_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger), job.checkpoint,
-               lambda df, bid: write_batch(_state_partial(df), out, bid))
-    return merge_state(read_batches(spark, out, PARTIAL_STATE_SCHEMA))
+               lambda df, bid: table.merge(batch_state(df), merge_state, bid))
+    state = table.read().select("claim_id", "row.*", F.size("times").cast("bigint").alias("versions"))
+    return clean_claims(state).select(*CLAIM_FIELDS, "versions")
 
 
 def claim_stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,16 +302,22 @@ def stream_prior_claims(spark: SparkSession, claims_path: str, name: str, keys:
 
     def handle(batch: DataFrame, bid: int) -> None:
         fresh = AH.arrival_rows(batch, keys).persist()
-        known = read_batches(spark, seen_out, seen_schema)
-        everything = known.unionByName(fresh).dropDuplicates(["claim_id", "received_at"])
-        write_batch(AH.prior_claims_as_received(everything, keys, days, queries=fresh), answers_out, bid)
-        write_batch(fresh, seen_out, bid)
+        first, last = fresh.agg(F.min("_day"), F.max("_day")).first()
+        if first is not None:
+            # Only service days that share a window with a new row matter.
+            known = read_batches(spark, seen_out, seen_schema).where(
+                F.col("_day").between(first - days, last + 2 * days))
+            everything = known.unionByName(fresh).dropDuplicates(["claim_id", "received_at"])
+            asked = fresh.unionByName(AH.changed_answers(known, fresh, keys, days)).dropDuplicates(
+                ["claim_id", "received_at"])
+            write_batch(AH.prior_claims_as_received(everything, keys, days, queries=asked), answers_out, bid)
+            write_batch(fresh.repartitionByRange("_day").sortWithinPartitions("_day"), seen_out, bid)
         fresh.unpersist()
 
     run_to_end(table_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger), job.checkpoint, handle)
     answers = read_batches(spark, answers_out, ARRIVAL_SCHEMA)
-    # A repeated submission answered in two batches has the same answer; keep one.
-    return answers.groupBy("claim_id", "received_at").agg(F.min("prior_claims").alias("prior_claims"))
+    # Rows that arrive out of order can only add claims to an earlier answer, so the largest is the last.
+    return answers.groupBy("claim_id", "received_at").agg(F.max("prior_claims").alias("prior_claims"))
 
 
 def pair_history_as_received(spark: SparkSession, tables_dir: str) -> DataFrame:

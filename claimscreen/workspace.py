@@ -94,6 +94,14 @@ class Workspace:
         base = (root or work_root(spark)).rstrip("/")
         return cls(spark, f"{base}/claimscreen/{STAGE_VERSION}/{job}/{input_fingerprint(spark, input_paths)}")
 
+    @classmethod
+    def for_folders(cls, spark: SparkSession, job: str, input_paths: list[str],
+                    root: str | None = None) -> "Workspace":
+        """Workspace that stays the same when files are added to the input folders."""
+        base = (root or work_root(spark)).rstrip("/")
+        names = "\n".join(sorted(path.rstrip("/") for path in input_paths))
+        return cls(spark, f"{base}/claimscreen/{STAGE_VERSION}/{job}/{hashlib.sha256(names.encode()).hexdigest()[:16]}")
+
     def committed(self, stage: str) -> str | None:
         """Folder of a committed attempt of ``stage``, if any."""
         for attempt in list_dirs(self.spark, f"{self.root}/{stage}"):

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -64,3 +68,56 @@ def test_batches_and_restart_do_not_change_results(spark, sf001, split_claims):
 
 def test_late_side_output(spark, odd):
     assert_same_rows(ST.late_submissions(spark, odd), duck(odd, ST.LATE_SUBMISSIONS_SQL))
+
+
+def test_new_file_is_merged_by_another_process(spark, sf001, split_claims):
+    """The first process sees three files; this one gets the fourth and handles nothing else."""
+    inputs, root = tempfile.mkdtemp(prefix="claimscreen-grow-"), tempfile.mkdtemp(prefix="claimscreen-stream-")
+    files = sorted(Path(split_claims).glob("claims/part=*/*.parquet"))
+    new = files.pop(1)
+    for k, file in enumerate(files):
+        Path(inputs, f"{k}.parquet").write_bytes(file.read_bytes())
+    script = ("import sys; from claimscreen.session import build_session; from claimscreen.streaming import jobs\n"
+              "spark = build_session(master='local[2]', extra={'spark.sql.shuffle.partitions': '4'})\n"
+              "jobs.stream_current_state(spark, *sys.argv[1:])\n"
+              "jobs.stream_prior_claims(spark, sys.argv[1], 'pairs', ['patient_id', 'provider_id'], 365, sys.argv[2])\n")
+    subprocess.run([sys.executable, "-c", script, inputs, root], check=True, timeout=300,
+                   cwd=Path(__file__).parents[1], env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])})
+    Path(inputs, "new.parquet").write_bytes(new.read_bytes())
+    seen = []
+    merge = ST.BucketedTable.merge
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ST.BucketedTable, "merge",
+                      lambda self, rows, *rest: (seen.append(rows.count()), merge(self, rows, *rest)))
+        state = ST.stream_current_state(spark, inputs, root)
+    assert seen == [spark.read.parquet(str(new)).select("claim_id").distinct().count()]
+    assert_same_rows(state, duck(sf001, LB.CURRENT_CLAIMS_SQL))
+    # The new file holds older submissions: answers given before it came are given again.
+    pairs = ST.stream_prior_claims(spark, inputs, "pairs", ["patient_id", "provider_id"], 365, root)
+    assert_same_rows(pairs, duck(sf001, ST.PAIR_HISTORY_AS_RECEIVED_SQL))
+
+
+def test_older_rows_change_earlier_answers(spark):
+    """Hand-made arrivals: the newest submission comes first, the oldest last."""
+    inputs, root = tempfile.mkdtemp(prefix="claimscreen-late-"), tempfile.mkdtemp(prefix="claimscreen-stream-")
+    rows = [("c", "2024-01-20", "2024-02-03"), ("b", "2024-01-10", "2024-02-02"), ("a", "2024-01-05", "2024-02-01")]
+    expected = [{"c": 0}, {"c": 1, "b": 0}, {"c": 2, "b": 1, "a": 0}]
+    for (claim, day, received), answers in zip(rows, expected, strict=True):
+        frame = spark.createDataFrame([(claim, 7, day, received)], "claim_id string, provider_id bigint, date_of_service string, r string")
+        frame.select("claim_id", "provider_id", "date_of_service", F.to_timestamp("r").alias("received_at")).coalesce(
+            1).write.mode("append").parquet(inputs)
+        found = ST.stream_prior_claims(spark, inputs, "provider", ["provider_id"], 30, root).collect()
+        assert {x.claim_id: x.prior_claims for x in found} == answers
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    table = ST.BucketedTable(spark, tempfile.mkdtemp(prefix="claimscreen-state-"), "k",
+                             spark.createDataFrame([], "k string, n bigint").schema, buckets=8)
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table.merge(spark.createDataFrame([(str(k), 1) for k in range(50)], table.schema), total, 0)
+    before = table.files()
+    for _ in range(2):  # the second time is a replay
+        table.merge(spark.createDataFrame([("7", 5)], table.schema), total, 1)
+    after = table.files()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert {x.k: x.n for x in table.read().collect()} == {str(k): 6 if k == 7 else 1 for k in range(50)}
