@@ -71,29 +71,31 @@ class Tree:
         return self.values[node]
 
 
-def f1_by_trees(fit: tuple[np.ndarray, np.ndarray, np.ndarray], held: tuple[np.ndarray, np.ndarray], setting: dict,
-                counts: Iterable[int], seed: int) -> dict[int, float]:
-    """Fraud-class F1 on held-out rows after each number of trees in ``counts``.
+def fit_trees(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, setting: dict, count: int, seed: int) -> list[Tree]:
+    """Trees of one model, their leaves already scaled by the learning rate.
 
-    ``fit`` has the bins, 0/1 labels and weights of the training rows, ``held``
-    the bins and labels of the others.  The first trees of a long fit are those
-    of a shorter one, so one fit serves all counts.
+    The first trees of a long fit are those of a shorter one, so one fit serves all counts.
     """
-    bins, label, weight = fit
-    held_bins, held_label = held
     sign = 2.0 * label - 1
     rng = np.random.default_rng(seed)
-    margin, held_margin, found = np.zeros(len(bins)), np.zeros(len(held_bins)), {}
-    for number in range(1, max(counts) + 1):
-        target = 4 * sign / (1 + np.exp(2 * sign * margin)) if number > 1 else sign
+    margin, trees = np.zeros(len(bins)), []
+    for number in range(count):
+        target = 4 * sign / (1 + np.exp(2 * sign * margin)) if number else sign
         rows = np.flatnonzero(rng.random(len(bins)) < setting["subsample"])
         tree = Tree(bins[rows], target[rows], weight[rows], setting["max_depth"], setting["colsample_bytree"],
                     setting["gamma"] / max(1, len(bins)), rng)
-        rate = setting["learning_rate"] if number > 1 else 1.0
-        margin += rate * tree.predict(bins)
-        held_margin += rate * tree.predict(held_bins)
+        tree.values *= setting["learning_rate"] if number else 1.0
+        margin += tree.predict(bins)
+        trees.append(tree)
+    return trees
+
+
+def outcomes(trees: list[Tree], bins: np.ndarray, label: np.ndarray, counts: Iterable[int]) -> dict[int, tuple[int, int, int]]:
+    """Frauds found, rows flagged and frauds there are, by each number of trees in ``counts``."""
+    margin, found = np.zeros(len(bins)), {}
+    for number, tree in enumerate(trees, 1):
+        margin += tree.predict(bins)
         if number in counts:
-            flagged = held_margin > 0
-            hits = np.count_nonzero(flagged & (held_label == 1))
-            found[number] = 2 * hits / max(1, np.count_nonzero(flagged) + np.count_nonzero(held_label == 1))
+            flagged = margin > 0
+            found[number] = (np.count_nonzero(flagged & (label == 1)), np.count_nonzero(flagged), np.count_nonzero(label == 1))
     return found

@@ -20,24 +20,28 @@ feature - when rows become vectors.
 
 The grid search scores every setting on the folds with the fraud-class F1
 at probability > 0.5.  Its many small fits run side by side, each in one task
-(see ``claimscreen.operators.boosting``); only the chosen setting is fitted by MLlib.
+(see ``claimscreen.operators.boosting``), and Spark scores all held-out rows with the
+small trees that they return; only the chosen setting is fitted by MLlib.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscreen.config import GRID
-from claimscreen.operators.boosting import bin_edges, binned, f1_by_trees
+from claimscreen.operators.boosting import bin_edges, binned, fit_trees, outcomes
 
 GRID_ORDER = ("n_estimators", "learning_rate", "max_depth", "colsample_bytree", "subsample", "gamma")
 
@@ -117,25 +121,45 @@ def _matrix(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return table["features"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1), labels
 
 
+def _scored_fold(rows: DataFrame, cuts: list[np.ndarray], fits: list[tuple[int, dict[int, int]]], models: Broadcast) -> DataFrame:
+    """Totals of hits, flagged rows and frauds over all ``rows``, per setting.
+
+    ``fits`` has the number of each model and its settings by their number of trees.
+    """
+    def score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grown = [(pickle.loads(models.value[number]), members) for number, members in fits]
+        for batch in batches:
+            label = batch["label"].to_numpy()
+            if len(label):
+                bins = binned(batch["features"].flatten().to_numpy().reshape(len(label), -1), cuts)
+                found = [(members[count], *totals) for trees, members in grown
+                         for count, totals in outcomes(trees, bins, label, members).items()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)],
+                                                 ["setting", "hits", "flagged", "frauds"])
+
+    spread = rows.select(filled_features().alias("features"), "label").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return (spread.mapInArrow(score_rows, "setting bigint, hits bigint, flagged bigint, frauds bigint")
+            .groupBy("setting").agg(*[F.sum(c).alias(c) for c in ("hits", "flagged", "frauds")]))
+
+
 def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, float, DataFrame]], settings: list[dict],
                 seed: int = 42, fit_rows: int = SEARCH_ROWS) -> DataFrame:
     """Mean fold F1 of every setting.
 
     ``folds`` are triples of the rows to fit, the weight of their fraud rows, and
     the rows to score; rows have ``features`` and ``label``.  Every fit is a task
-    of its own on at most ``fit_rows`` rows of a fold, drawn at random, and as
-    many are scored.  Settings that differ only in the number of trees share a fit.
+    of its own on at most ``fit_rows`` rows of a fold, drawn at random; all rows to
+    score are scored.  Settings that differ only in the number of trees share a fit.
 
     Returns one row per setting with ``mean_cv_f1`` and ``is_best`` (largest
     mean, ties to the earliest setting).
     """
-    data = []
-    for rows, weight, others in folds:
+    data, cuts = [], []
+    for rows, weight, _ in folds:
         x, y = _matrix(rows, fit_rows)
-        held_x, held_y = _matrix(others, fit_rows)
-        edges = [bin_edges(column) for column in x.T]
-        data.append(((binned(x, edges), y, np.where(y == 1, weight, 1.0)), (binned(held_x, edges), held_y)))
-    shared = spark.sparkContext.broadcast(data)  # a byte per feature of at most 2 * fit_rows rows a fold
+        cuts.append([bin_edges(column) for column in x.T])
+        data.append((binned(x, cuts[-1]), y, np.where(y == 1, weight, 1.0)))
+    shared = spark.sparkContext.broadcast(data)  # a byte per feature of at most fit_rows rows a fold
     alike: dict[tuple, list[int]] = {}
     for i, setting in enumerate(settings):
         alike.setdefault(tuple(setting[name] for name in GRID_ORDER[1:]), []).append(i)
@@ -147,14 +171,19 @@ def grid_search(spark: SparkSession, folds: list[tuple[DataFrame, float, DataFra
         for batch in batches:
             for number in batch["id"]:
                 members, fold = fits[number]
-                trees = [int(settings[i]["n_estimators"]) for i in members]
-                scores = f1_by_trees(*shared.value[fold], settings[members[0]], trees, seed)
-                yield pd.DataFrame({"setting": members, "f1": [scores[n] for n in trees]})
+                most = max(int(settings[i]["n_estimators"]) for i in members)
+                trees = fit_trees(*shared.value[fold], settings[members[0]], most, seed)
+                yield pd.DataFrame({"fit": [number], "trees": [pickle.dumps(trees)]})
 
-    scored = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "setting int, f1 double")
+    grown = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "fit int, trees binary").collect()
+    models = spark.sparkContext.broadcast({r["fit"]: bytes(r["trees"]) for r in grown})  # as large as the grid, not the data
     results = {i: 0.0 for i in range(len(settings))}
-    for r in scored.collect():  # a number per setting and fold
-        results[r["setting"]] += r["f1"] / len(folds)
+    for fold, (_, _, others) in enumerate(folds):
+        here = [(number, members) for number, (members, of) in enumerate(fits) if of == fold]
+        scored = _scored_fold(others, cuts[fold], [(number, {int(settings[i]["n_estimators"]): i for i in members})
+                                                   for number, members in here], models)
+        for r in scored.collect():  # a row per setting
+            results[r["setting"]] += 2 * r["hits"] / max(1, r["flagged"] + r["frauds"]) / len(folds)
     best = max(range(len(settings)), key=lambda i: (round(results[i], 12), -i))
     rows = [(int(s["n_estimators"]), float(s["learning_rate"]), int(s["max_depth"]), float(s["colsample_bytree"]),
              float(s["subsample"]), float(s["gamma"]), float(results[i]), i == best) for i, s in enumerate(settings)]

@@ -47,16 +47,17 @@ class BucketedTable:
         return self._rows(list(self.files().values()))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Merge a batch's rows into the table; ``combine`` makes one row per key of several."""
+        """Merge a batch, which has one row per key, into the table; ``combine`` makes one row per key of several."""
         if committed_attempt(self.spark, f"{self.folder}/manifest/batch={batch_id:012d}"):
             return
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         rows = rows.persist()
         touched = [row.bucket for row in rows.select(bucket.alias("bucket")).distinct().collect()]
         files = self.files(before=batch_id)
-        held = self._rows([files[b] for b in touched if b in files])
+        held = [files[b] for b in touched if b in files]
+        merged = combine(self._rows(held).unionByName(rows)) if held else rows
         target = f"{self.folder}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        (combine(held.unionByName(rows)).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        (merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
          .write.partitionBy("bucket").parquet(target))
         rows.unpersist()
         files |= {b: f"{target}/bucket={b}" for b in touched}

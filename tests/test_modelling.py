@@ -178,6 +178,24 @@ def test_search_scores_like_the_model_that_is_refit(spark):
         assert abs(TR.fold_f1(scored) - found[setting["n_estimators"]]) < 0.03
 
 
+def test_search_scores_every_held_out_row(spark):
+    """Only the fit is bounded: the F1 is that of all rows to score, by trees fitted here on the same few rows."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(900, 3))
+    y = (x[:, 0] + rng.normal(scale=0.7, size=900) > 0.5).astype(int)
+    frame = lambda part: spark.createDataFrame(
+        [(a.tolist(), int(b)) for a, b in zip(x[part], y[part])], "features array<double>, label int")
+    fitted, held = slice(0, 100), slice(100, 900)
+    settings = TR.grid_settings({"n_estimators": [2, 6], "learning_rate": [0.3], "max_depth": [3],
+                                 "colsample_bytree": [1.0], "subsample": [1.0], "gamma": [0]})
+    found = TR.grid_search(spark, [(frame(fitted), 1.0, frame(held))], settings, fit_rows=100).collect()
+    edges = [TR.bin_edges(column) for column in x[fitted].T]
+    trees = TR.fit_trees(TR.binned(x[fitted], edges), y[fitted], np.ones(100), settings[0], 6, 42)
+    for row in found:
+        flagged = sum(tree.predict(TR.binned(x[held], edges)) for tree in trees[:row.n_estimators]) > 0
+        assert np.isclose(row.mean_cv_f1, 2 * (flagged & (y[held] == 1)).sum() / (flagged.sum() + y[held].sum()))
+
+
 def test_fold_resampled_search_and_out_of_fold_threshold(spark, run):
     res = run.fold_resampled_tuning()
     assert res.count() == 2 and res.where("is_best").count() == 1
