@@ -254,3 +254,27 @@ def test_neighbors_of_tied_copied_and_far_points(spark):
             d[i] = np.inf
             order = np.lexsort((names, d))[:5]
             assert found[ids[i]] == [(names[j], d[j]) for j in order]
+
+
+def test_neighbor_search_in_a_block_compares_few_pairs(monkeypatch):
+    # Made-up points in three features.
+    x = np.random.default_rng(4).random((6000, 3))
+    compared, nearest = [], N._nearest
+    monkeypatch.setattr(N, "_nearest", lambda q, own, r, k: compared.append(len(q) * len(r)) or nearest(q, own, r, k))
+    block = N.Block(x)
+    for rows in block.groups(x):
+        best, far = block.search(x[rows], rows, block.bound(x[rows], rows, 5), 5)
+        d = N.distances(x[rows[0]], x)
+        d[rows[0]] = np.inf
+        assert best[0].tolist() == np.argsort(d, kind="stable")[:5].tolist() and far[0].tolist() == np.sort(d)[:5].tolist()
+    assert sum(compared) < len(x) ** 2 / 5
+
+
+def test_approx_neighbors_over_many_blocks(spark):
+    # Made-up points, far more than a block holds.
+    x = np.random.default_rng(5).random((3000, 3))
+    points = spark.createDataFrame([(f"c{i:04d}", row.tolist()) for i, row in enumerate(x)], "claim_id string, features array<double>")
+    found = N.approx_neighbors(points, 5, block_rows=400).toPandas()
+    assert (found.groupby("claim_id").size() == 5).all() and found.claim_id.nunique() == 3000
+    exact = N.exact_neighbors(points, 5, block_rows=400).toPandas()
+    assert len(found.merge(exact, on=["claim_id", "neighbor_id", "distance"])) >= 0.9 * len(exact)
