@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from claimscreen.operators.current import latest_versions
 from claimscreen.plans import labelling as J
 from tests.conftest import assert_same_rows, duck
 
@@ -29,3 +30,12 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, sql))
+
+
+def test_latest_versions_meet_in_one_shuffle(spark):
+    # Made-up versions of three claims: a correction, an exact repeat and a row without a time.
+    rows = [("a", 1, "old"), ("a", 3, "new"), ("a", 3, "new"), ("a", None, "unknown"), ("b", 2, "only"), ("c", None, "unknown")]
+    found = latest_versions(spark.createDataFrame(rows, "claim_id string, received_at int, reason_code string"))
+    assert sorted(map(tuple, found.select("claim_id", "received_at", "reason_code", "versions").collect())) == [
+        ("a", 3, "new", 2), ("b", 2, "only", 1), ("c", None, None, 0)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
