@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimscreen.config import ScreeningConfig
 from claimscreen.operators import encoding as E
+from claimscreen.operators import boosting
 from claimscreen.operators import neighbors as N
 from claimscreen.operators import sampling as S
 from claimscreen.operators import training as TR
@@ -278,3 +279,16 @@ def test_approx_neighbors_over_many_blocks(spark):
     assert (found.groupby("claim_id").size() == 5).all() and found.claim_id.nunique() == 3000
     exact = N.exact_neighbors(points, 5, block_rows=400).toPandas()
     assert len(found.merge(exact, on=["claim_id", "neighbor_id", "distance"])) >= 0.9 * len(exact)
+
+
+def test_flags_share_a_pass_of_the_tree_histograms():
+    rng = np.random.default_rng(6)
+    bins = np.column_stack([rng.integers(0, 32, 500), rng.integers(0, 2, (500, 10)), np.zeros(500), rng.integers(0, 5, 500)]).astype(np.uint8)
+    node, value = rng.integers(0, 4, 500), rng.random(500)
+    histograms = boosting.Histograms(bins)
+    assert len(histograms.codes) == 4
+    sums, = histograms.sums(histograms.codes, node, 4, (value,))
+    for n in range(4):
+        for feature in range(13):
+            each = np.bincount(bins[node == n, feature], value[node == n], boosting.BINS)
+            assert np.allclose(sums[n, feature], each.cumsum())
