@@ -292,3 +292,32 @@ def test_flags_share_a_pass_of_the_tree_histograms():
         for feature in range(13):
             each = np.bincount(bins[node == n, feature], value[node == n], boosting.BINS)
             assert np.allclose(sums[n, feature], each.cumsum())
+
+
+def test_gammas_share_the_trees_they_agree_on(monkeypatch):
+    # Random points made up for the test, with a noisy border, so that late splits gain little.
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(2000, 4))
+    label = (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=2000) / 3 > 0).astype(int)
+    bins = boosting.binned(x, [boosting.bin_edges(column) for column in x.T])
+    setting = {"learning_rate": 0.3, "max_depth": 4, "colsample_bytree": 0.8, "subsample": 0.8}
+    alone = {gamma: boosting.fit_trees(bins, label, np.ones(2000), setting | {"gamma": gamma}, 12, 42) for gamma in (0.0, 0.1, 5.0, 6.0)}
+    grown = []
+    monkeypatch.setattr(boosting, "Tree", lambda *a, kind=boosting.Tree: grown.append(1) or kind(*a))
+    together = boosting.fit_gammas(bins, label, np.ones(2000), setting, alone, 12, 42)
+    assert len(grown) < 4 * 12
+    assert sorted(gamma for gammas, _ in together for gamma in gammas) == sorted(alone)
+    for gammas, trees in together:
+        for gamma in gammas:
+            assert all(np.array_equal(a.predict(bins), b.predict(bins)) for a, b in zip(trees, alone[gamma], strict=True))
+
+
+def test_children_of_a_node_are_summed_once():
+    rng = np.random.default_rng(9)
+    bins, node = rng.integers(0, 32, (600, 5)).astype(np.uint8), rng.integers(0, 4, 600).astype(np.uint8)
+    value, drawn, summed = rng.random(600), rng.random(600) < 0.8, []
+    histograms = boosting.Histograms(bins)
+    sums, whole = histograms.sums, histograms.sums(histograms.codes, node >> 1, 2, (value * drawn,))
+    histograms.sums = lambda codes, *rest: summed.append(codes.shape[1]) or sums(codes, *rest)
+    found, = histograms.of_children(node, whole, (value * drawn,), drawn)
+    assert np.allclose(found, sums(histograms.codes, node, 4, (value * drawn,))[0]) and sum(summed) <= 300
