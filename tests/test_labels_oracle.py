@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimscreen.operators.current import latest_versions
+from claimscreen.operators.labels import label_claims
 from claimscreen.plans import labelling as J
 from tests.conftest import assert_same_rows, duck
 
@@ -39,3 +40,12 @@ def test_latest_versions_meet_in_one_shuffle(spark):
     assert sorted(map(tuple, found.select("claim_id", "received_at", "reason_code", "versions").collect())) == [
         ("a", 3, "new", 2), ("b", 2, "only", 1), ("c", None, None, 0)]
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_labelling_does_not_shuffle_the_claims(spark):
+    # Made-up claims; one provider has nearly all.
+    claims = spark.range(200).selectExpr(
+        "concat('c', id) AS claim_id", "IF(id < 190, 1L, id) AS provider_id", "id % 20 AS procedure_code", "10.0D AS billed_amount",
+        "9.0D AS allowed_amount", "8.0D AS paid_amount", "CAST(NULL AS STRING) AS reason_code")
+    plan = label_claims(claims)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
