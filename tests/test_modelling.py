@@ -61,6 +61,13 @@ def test_split_exact_disjoint_and_stable(spark, run):
 
 
 def test_folds_balanced(run):
+def test_training_rows_are_told_without_a_join(run):
+    split = {r.claim_id: r.split for r in run.split().collect()}
+    for part, rows in (("train", run.train_vectors()), ("test", run.test_vectors())):
+        assert sorted(r.claim_id for r in rows.select("claim_id").collect()) == sorted(c for c, s in split.items() if s == part)
+        assert "Join" not in rows._jdf.queryExecution().toString()
+
+
     folds = run.folds()
     sizes = {}
     for r in folds.groupBy("is_fraud", "fold").count().collect():
