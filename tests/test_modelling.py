@@ -213,6 +213,13 @@ def test_fold_resampled_search_and_out_of_fold_threshold(spark, run):
     assert oof.join(run.split().where("split = 'test'").select("claim_id"), "claim_id").count() == 0
     assert oof.where("claim_id like 'synthetic-%'").count() == 0
     model = run.fold_resampled_model()
+def test_fold_rows_are_read_without_a_join(run):
+    folds = {r.claim_id: r.fold for r in run.folds().collect()}
+    held = run.fold_holdout(1)
+    assert sorted(r.claim_id for r in held.select("claim_id").collect()) == sorted(c for c, f in folds.items() if f == 1)
+    assert "Join" not in held._jdf.queryExecution().toString()
+
+
     assert model.getNumTrees in (5,)
     report = MD.out_of_fold_report(run).collect()
     assert len(report) == 1
