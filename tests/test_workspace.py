@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from claimscreen import workspace as W
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,3 +20,11 @@ def test_stages_of_large_inputs_have_more_tasks(spark, tmp_path):
         W.Workspace(spark, str(tmp_path / str(size)), size).stage("rows", build)
     assert seen == [int(before), int(before), 40]
     assert spark.conf.get(PARTITIONS) == before
+
+
+def test_workspace_knows_the_size_of_its_input(spark, tmp_path):
+    path = str(tmp_path / "claims.parquet")
+    spark.range(1000).write.parquet(path)
+    stored = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if not name.startswith("."))
+    for find in (W.Workspace.for_inputs, W.Workspace.for_folders):
+        assert stored <= find(spark, "job", [path, str(tmp_path / "missing")], str(tmp_path)).size < 2 * stored
