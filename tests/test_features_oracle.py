@@ -42,3 +42,14 @@ def test_history_edges(spark):
         "h1": (0, 0, 0), "h2": (0, 0, 0), "h3": (0, 2, 0), "h4": (2, 1, 31), "h5": (3, 0, 334),
         "h6": (2, 1, 1), "h7": (0, 2, 0), "h8": (0, 3, 0),
     }
+
+
+def test_patient_histories_need_one_shuffle(spark):
+    d = dt.date
+    # Claims made up for the test: repeated days, claims without a patient or a provider.
+    rows = [(f"p{i:02}", i % 3 or None, i % 4 or None, d(2024, 1, 1) + dt.timedelta(days=(i * i) % 700)) for i in range(90)]
+    df = spark.createDataFrame(rows, "claim_id string, patient_id bigint, provider_id bigint, date_of_service date")
+    found = H.patient_histories(df)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected = H.days_since_last_claim(H.patient_provider_claims(df)).select(found.columns)
+    assert {r.claim_id: r for r in found.collect()} == {r.claim_id: r for r in expected.collect()}
