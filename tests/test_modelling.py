@@ -93,6 +93,15 @@ def test_matrix_and_vectors_agree(run):
     assert back == list(one.features)
 
 
+def test_vectors_are_returned_without_a_stored_copy(spark, tmp_path, sf001):
+    spark.read.parquet(f"{sf001}/claims.parquet").limit(300).write.parquet(f"{tmp_path}/claims.parquet")
+    found = MD.feature_vectors(spark, str(tmp_path))
+    assert MD.model_feature_matrix(spark, str(tmp_path)).where("position = 0").count() == found.count() > 0
+    run = MD.ScreeningRun(spark, str(tmp_path))
+    assert run.ws.committed("feature_vectors") is None
+    assert run.vectors().exceptAll(found).count() == 0
+
+
 def _brute(points):
     ids = [p[0] for p in points]
     x = np.array([p[1] for p in points], dtype=float)
