@@ -28,3 +28,8 @@ def test_workspace_knows_the_size_of_its_input(spark, tmp_path):
     stored = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if not name.startswith("."))
     for find in (W.Workspace.for_inputs, W.Workspace.for_folders):
         assert stored <= find(spark, "job", [path, str(tmp_path / "missing")], str(tmp_path)).size < 2 * stored
+
+
+def test_stages_are_written_with_strong_compression(spark, tmp_path):
+    W.Workspace(spark, str(tmp_path)).stage("rows", lambda: spark.range(1000))
+    assert any(name.endswith(".zstd.parquet") for _, _, names in os.walk(tmp_path) for name in names)
