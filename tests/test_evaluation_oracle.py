@@ -62,3 +62,15 @@ def test_running_totals_ignore_bucket_count(example):
     a = M.score_curve(example, steps=1).orderBy("threshold").collect()
     b = M.score_curve(example, steps=7).orderBy("threshold").collect()
     assert [(r.tp, r.fp) for r in a] == [(r.tp, r.fp) for r in b]
+
+
+def test_scores_of_a_claim_meet_in_one_unsorted_shuffle(spark, sf001):
+    plan = M.latest_scores(spark.read.parquet(f"{sf001}/claim_scores.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning")[1]  # no task sorts the scores of a whole file first
+
+
+@pytest.mark.parametrize("job", [J.score_drift])
+def test_short_reports_are_stages(spark, sf001, job):
+    job(spark, sf001)
+    assert J.scores_workspace(spark, sf001).committed(job.__name__)
