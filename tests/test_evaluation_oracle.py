@@ -70,7 +70,7 @@ def test_scores_of_a_claim_meet_in_one_unsorted_shuffle(spark, sf001):
     assert "Aggregate" not in plan.split("Exchange hashpartitioning")[1]  # no task sorts the scores of a whole file first
 
 
-@pytest.mark.parametrize("job", [J.score_drift])
+@pytest.mark.parametrize("job", [J.top_flagged_claims, J.top_false_negatives, J.top_false_positives, J.score_drift])
 def test_short_reports_are_stages(spark, sf001, job):
     job(spark, sf001)
     assert J.scores_workspace(spark, sf001).committed(job.__name__)
