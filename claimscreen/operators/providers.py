@@ -22,13 +22,14 @@ def shared_patients(pairs: DataFrame) -> DataFrame:
 
     Patients with one provider link nobody and leave first.  Those with very many
     are split: their providers are dealt into groups on one side, and the other
-    side is copied to each group, so that no task meets all pairs of a patient.
+    side is copied to each group, so that no task meets all pairs of a patient.  One side
+    is always dealt out, so that the pairs a task counts don't grow with the size of its files.
     """
     groups = pairs.groupBy("patient_id").agg(F.count(F.lit(1)).alias("providers")).where("providers > 1").select(
         "patient_id", F.ceil(F.col("providers") / GROUP_PROVIDERS).cast("int").alias("groups"))
     linking = pairs.join(groups, "patient_id")
     left = linking.select("patient_id", F.pmod(F.xxhash64("provider_id"), "groups").cast("int").alias("group"),
-                          F.col("provider_id").alias("a"))
+                          F.col("provider_id").alias("a")).repartition("patient_id", "group")
     right = linking.select("patient_id", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"),
                            F.col("provider_id").alias("b"))
     return left.join(right, ["patient_id", "group"]).where("a < b").groupBy("a", "b").agg(

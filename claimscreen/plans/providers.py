@@ -14,8 +14,8 @@ from claimscreen.sources.tables import read_claims, read_providers
 def provider_patient_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider, the providers that treat the same patients and the one that overlaps most."""
     ws = screening_workspace(spark, tables_dir)
-    return P.provider_patient_network(ws.stage(
-        "provider_patients", lambda: P.provider_patients(dated_claims_table(spark, tables_dir))))
+    return ws.stage("provider_patient_network", lambda: P.provider_patient_network(ws.stage(
+        "provider_patients", lambda: P.provider_patients(dated_claims_table(spark, tables_dir)))))
 
 
 PROVIDER_PATIENT_NETWORK_SQL = "WITH " + CURRENT_CLAIMS_CTE + """,

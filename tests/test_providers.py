@@ -87,3 +87,10 @@ def test_drift_counts_each_claim_once_a_month(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {("v", 1): (0.8, 2, 1, 0.5, 2, 1, 0.5), ("v", 2): (0.8, 2, 2, 1.0, 1, 1, 1.0), ("open", 2): (None, 1, None, None, 0, 0, None)}
+
+
+def test_pairs_of_providers_are_counted_in_dealt_tasks(spark, tmp_path):
+    # Made-up visits in a single small file, which a single task would read.
+    spark.range(400).selectExpr("id % 20 AS provider_id", "id % 50 AS patient_id").distinct().coalesce(1).write.parquet(f"{tmp_path}/pairs")
+    plan = P.shared_patients(spark.read.parquet(f"{tmp_path}/pairs"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
