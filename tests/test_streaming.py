@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimscreen import workspace
 from claimscreen.plans import ingest as IN
 from claimscreen.plans import labelling as LB
 from claimscreen.sources.tables import read_claims
@@ -121,3 +122,12 @@ def test_merge_rewrites_only_touched_buckets(spark):
     after = table.files()
     assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
     assert {x.k: x.n for x in table.read().collect()} == {str(k): 6 if k == 7 else 1 for k in range(50)}
+
+
+def test_state_of_large_inputs_is_merged_by_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(workspace, "BYTES_PER_TASK", workspace.input_bytes(spark, [f"{sf001}/claims.parquet"]) // 12)
+    monkeypatch.setattr(ST, "batch_state", lambda batch, state=ST.batch_state: seen.append(
+        int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or state(batch))
+    ST.stream_current_state(spark, f"{sf001}/claims.parquet", str(tmp_path))
+    assert min(seen) > int(spark.conf.get("spark.sql.shuffle.partitions"))
